@@ -1,0 +1,36 @@
+"""Broadcasting only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (the monitor graph, the model registry, targets) hold one
+# row per monitor, list entry or model.  Below this many rows a side is
+# broadcast; above it the join is left to a shuffle that AQE can re-plan.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    The row count is checked with a bounded scan (``limit(max_rows + 1)``),
+    so the check costs little even when the side turns out to be large.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def for_every(df: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Pair each row of ``df`` with each row of a small ``dimension`` table.
+
+    Used where the result is by definition one row per pair, such as one
+    forecast per target and minute.  The dimension (e.g. the modelled
+    targets) is broadcast, so the expansion happens map-side in each task of
+    ``df`` and never gathers rows in one place; its size is bounded by the
+    dimension, not by the data.
+    """
+    return df.withColumn("_every", F.lit(True)).join(
+        F.broadcast(dimension.withColumn("_every", F.lit(True))), "_every"
+    ).drop("_every")
