@@ -138,9 +138,26 @@ def fit_models(
         rows.unpersist()
         indexed.unpersist()
         return spark.createDataFrame([], schema)
-    width = int(indexed.agg(F.max("_width")).first()[0]) + (1 if fit_intercept else 0)
-    feats = F.col("features")
-    if fit_intercept:
+    # One group alone has no other rows to contrast its indicator column
+    # with, so its intercept is fitted natively.
+    native_intercept = fit_intercept and n_groups == 1
+    block_intercept = fit_intercept and not native_intercept
+    width = int(indexed.agg(F.max("_width")).first()[0]) + (1 if block_intercept else 0)
+    # Spark ML ignores a feature that is constant over the rows it is fitted
+    # on.  Constant within its group is what a per-group fit would ignore,
+    # so such entries are zeroed to keep each block's optimum equal to its
+    # own fit (otherwise a constant column would act as a free intercept).
+    spread = (
+        rows.select(*group, F.posexplode("features").alias("_j", "_v"))
+        .groupBy(*group, "_j")
+        .agg((F.max("_v") > F.min("_v")).alias("_varies"))
+        .groupBy(*group)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_j", "_varies"))).alias("_mask"))
+    )
+    feats = F.transform(
+        "features", lambda x, i: F.when(F.coalesce(F.try_element_at("_mask", i), F.lit(False)), x).otherwise(F.lit(0.0))
+    )
+    if block_intercept:
         feats = F.concat(feats, F.array(F.lit(1.0)))
     # Pad every vector to the common block width so block g spans
     # [g * width, (g + 1) * width).
@@ -152,7 +169,7 @@ def fit_models(
             "num_attrs": width,
         }
     }
-    design = rows.join(F.broadcast(indexed.select(*group, "_gid")), group).select(
+    design = rows.join(spread, group).join(F.broadcast(indexed.select(*group, "_gid")), group).select(
         *group,
         "_gid",
         array_to_vector(padded).alias("_x", metadata=x_meta),
@@ -169,7 +186,7 @@ def fit_models(
         featuresCol="_design",
         labelCol="label",
         family="multinomial",
-        fitIntercept=False,
+        fitIntercept=native_intercept,
         regParam=0.0,
         standardization=True,
         maxIter=max_iter,
@@ -177,6 +194,7 @@ def fit_models(
     )
     model = lr.fit(design)
     coef = model.coefficientMatrix.toArray()
+    native = model.interceptVector.toArray() if native_intercept else None
     design.unpersist()
     rows.unpersist()
     n_rows_coef = coef.shape[0]
@@ -186,7 +204,12 @@ def fit_models(
         w_g = int(g["_width"])
         block = coef[:, gid * width : gid * width + width]
         weights = [[float(v) for v in block[c, :w_g]] for c in range(n_rows_coef)]
-        icpt = [float(block[c, width - 1]) if fit_intercept else 0.0 for c in range(n_rows_coef)]
+        if native_intercept:
+            icpt = [float(v) for v in native]
+        elif block_intercept:
+            icpt = [float(block[c, width - 1]) for c in range(n_rows_coef)]
+        else:
+            icpt = [0.0] * n_rows_coef
         out.append((*[g[c] for c in group], weights, icpt))
     indexed.unpersist()
     return spark.createDataFrame(out, schema)
