@@ -3,8 +3,12 @@
 The stream applies the same record classification as batch ingest, removes
 redelivered copies with a watermark-bounded de-duplication state, and keeps
 one-minute tumbling totals per monitor in the state store.  Late data
-allowance is 60 seconds of event time: a record may be left out only when its
-time is more than that behind the newest time seen in earlier micro-batches.
+allowance is 60 seconds of event time: the watermark is the newest time seen
+minus 60 seconds, and a record is left out only when its window had already
+closed under the watermark of an earlier micro-batch, so its time is more than
+60 seconds behind the newest time seen in earlier micro-batches.  A closed
+window is never reopened by a late record, so an emitted running total is
+never replaced by a partial one.
 Running totals are emitted in update mode and upserted by ``foreachBatch``:
 each micro-batch writes its own ``write_id`` partition (the batch id), and
 readers keep the latest write of each key, so a replayed batch rewrites only
