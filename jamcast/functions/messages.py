@@ -67,16 +67,22 @@ def _string_member(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == F.lit("STRING"), member.cast("string"))
 
 
-def parse_message(value: Column | str) -> Column:
+def parse_json(value: Column | str) -> Column:
+    """The JSON parse of a message: ``monitor_id`` (VARIANT), ``speed`` (text)
+    and the corrupt-record marker.  Select it as a column of its own so that
+    the parse runs once per row, then derive fields with :func:`message_fields`.
+    """
+    return F.from_json(_col(value), MESSAGE_SCHEMA, JSON_OPTIONS)
+
+
+def message_fields(parsed: Column, value: Column | str) -> Column:
     """Struct ``(is_object, monitor_id, speed_text)`` used for validation.
 
     ``speed_text`` is the text of the speed member: a string's content or a
     number's literal (other JSON values give their JSON text, which never
     passes as digits).
     """
-    v = _col(value)
-    parsed = F.from_json(v, MESSAGE_SCHEMA, JSON_OPTIONS)
-    obj = _is_object(v, parsed)
+    obj = _is_object(_col(value), parsed)
     return F.struct(
         obj.alias("is_object"),
         F.when(obj, _string_member(parsed["monitor_id"])).alias("monitor_id"),
@@ -84,19 +90,21 @@ def parse_message(value: Column | str) -> Column:
     )
 
 
-def decode_fields(value: Column | str) -> Column:
+def parse_message(value: Column | str) -> Column:
+    """:func:`message_fields` of :func:`parse_json` in one expression."""
+    return message_fields(parse_json(value), value)
+
+
+def decode_fields(parsed: Column, typed: Column, value: Column | str) -> Column:
     """Struct ``(is_object, monitor_id, speed_text)`` for reporting.
 
-    Unlike :func:`parse_message`, ``speed_text`` is null unless the member is
-    a JSON string or number, so the speed is parsed a second time as a VARIANT
-    to learn its JSON type.
+    Unlike :func:`message_fields`, ``speed_text`` is null unless the member is
+    a JSON string or number; ``typed`` is the message parsed with ``speed`` as
+    a VARIANT (``TYPED_SCHEMA``) to learn its JSON type.
     """
-    v = _col(value)
-    parsed = F.from_json(v, MESSAGE_SCHEMA, JSON_OPTIONS)
-    typed = F.from_json(v, TYPED_SCHEMA, JSON_OPTIONS)
-    obj = _is_object(v, parsed)
+    obj = _is_object(_col(value), parsed)
     speed_type = F.schema_of_variant(typed["speed"])
-    scalar = (speed_type == F.lit("STRING")) | speed_type.rlike(r"^(BIGINT|INT|DECIMAL|DOUBLE|FLOAT)")
+    scalar = (speed_type == F.lit("STRING")) | speed_type.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
     return F.struct(
         obj.alias("is_object"),
         F.when(obj, _string_member(parsed["monitor_id"])).alias("monitor_id"),

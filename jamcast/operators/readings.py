@@ -12,7 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.functions.messages import decode_fields, encode_reading, parse_message, reject_reason, speed_value
+from jamcast.functions.messages import (
+    JSON_OPTIONS,
+    REASONS,
+    TYPED_SCHEMA,
+    decode_fields,
+    encode_reading,
+    message_fields,
+    parse_json,
+    reject_reason,
+    speed_value,
+)
 
 RECORD_KEY = ["topic_partition", "msg_offset"]
 
@@ -26,9 +36,10 @@ def parse_records(raw: DataFrame, keep_value: str = "rejects") -> DataFrame:
     which rows keep the message text: ``"all"``, ``"rejects"`` (the default;
     valid rows carry null) or ``"none"``.
     """
-    msg = parse_message("value")
     parsed = raw.select(
-        "topic_partition", "msg_offset", "ts", "value", msg.alias("msg")
+        "topic_partition", "msg_offset", "ts", "value", parse_json("value").alias("_json")
+    ).select(
+        "topic_partition", "msg_offset", "ts", "value", message_fields(F.col("_json"), "value").alias("msg")
     ).select(
         "topic_partition",
         "msg_offset",
@@ -49,11 +60,29 @@ def classify_records(raw: DataFrame, keep_value: str = "rejects") -> DataFrame:
     """One row per distinct record with its reading or its reject reason.
 
     Parsing happens before the copies are removed, so the de-duplicating
-    shuffle (keyed by partition and offset, which no hot monitor can skew)
-    carries narrow columns; copies of a record are identical, so any one of
-    them represents it.
+    shuffle carries narrow columns and is keyed by the record id, which no
+    hot monitor can skew.  Copies of a record are identical, so the record's
+    fields are grouping keys or plain ``max`` aggregates: the step stays a
+    hash aggregate (no sort), and because the reject reason comes out of the
+    aggregate, a later filter on it cannot be pushed below the parse and
+    evaluate the JSON parse twice.
     """
-    return parse_records(raw, keep_value).dropDuplicates(RECORD_KEY)
+    reasons = F.array(*[F.lit(r) for r in REASONS])
+    code = F.coalesce(F.array_position(reasons, F.col("reason")), F.lit(0)).cast("int")
+    parsed = parse_records(raw, keep_value).withColumn("_code", code)
+    return (
+        parsed.groupBy("topic_partition", "msg_offset", "monitor_id", "value")
+        .agg(F.max("ts").alias("ts"), F.max("speed").alias("speed"), F.max("_code").alias("_code"))
+        .select(
+            "topic_partition",
+            "msg_offset",
+            "ts",
+            "monitor_id",
+            "speed",
+            F.when(F.col("_code") > 0, F.element_at(reasons, F.col("_code"))).alias("reason"),
+            "value",
+        )
+    )
 
 
 def valid_readings(records: DataFrame) -> DataFrame:
@@ -77,9 +106,15 @@ def readings(raw: DataFrame) -> DataFrame:
 
 def decode_records(raw: DataFrame) -> DataFrame:
     """Each distinct record's JSON members as text, for inspection."""
-    d = decode_fields("value")
+    parsed = raw.select(
+        "topic_partition",
+        "msg_offset",
+        "value",
+        parse_json("value").alias("_json"),
+        F.from_json("value", TYPED_SCHEMA, JSON_OPTIONS).alias("_typed"),
+    )
     return (
-        raw.select("topic_partition", "msg_offset", d.alias("d"))
+        parsed.select("topic_partition", "msg_offset", decode_fields(F.col("_json"), F.col("_typed"), "value").alias("d"))
         .select(
             "topic_partition",
             "msg_offset",
