@@ -36,8 +36,11 @@ def parse_records(raw: DataFrame, keep_value: str = "rejects") -> DataFrame:
     which rows keep the message text: ``"all"``, ``"rejects"`` (the default;
     valid rows carry null) or ``"none"``.
     """
+    # The parse is produced by a generator (one struct per row), so filters
+    # on the parsed fields stay above it: Catalyst can push them no further,
+    # and the JSON of a row is parsed exactly once.
     parsed = raw.select(
-        "topic_partition", "msg_offset", "ts", "value", parse_json("value").alias("_json")
+        "topic_partition", "msg_offset", "ts", "value", F.inline(F.array(F.struct(parse_json("value").alias("_json"))))
     ).select(
         "topic_partition", "msg_offset", "ts", "value", message_fields(F.col("_json"), "value").alias("msg")
     ).select(

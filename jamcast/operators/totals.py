@@ -70,18 +70,16 @@ def latest_legacy(parsed: DataFrame) -> DataFrame:
     minute means.  ``max_by`` is a mergeable aggregate, so the reduction is
     partial on the map side before the shuffle.
     """
+    # Rows of one minute and snapshot are copies, so taking each number by
+    # the latest snapshot picks one consistent row; numeric ``max_by``
+    # buffers keep this a hash aggregate.
     return (
         parsed.where(F.col("reason").isNull())
         .groupBy("monitor_id", "bucket")
         .agg(
-            F.max_by(F.struct("speed_sum", "vehicle_count", "snapshot_at"), "snapshot_at").alias("w"),
-        )
-        .select(
-            "monitor_id",
-            "bucket",
-            F.col("w.speed_sum").alias("speed_sum"),
-            F.col("w.vehicle_count").alias("vehicle_count"),
-            F.col("w.snapshot_at").alias("snapshot_at"),
+            F.max_by("speed_sum", "snapshot_at").alias("speed_sum"),
+            F.max_by("vehicle_count", "snapshot_at").alias("vehicle_count"),
+            F.max("snapshot_at").alias("snapshot_at"),
         )
     )
 
@@ -101,16 +99,23 @@ def merge_totals(legacy_totals: DataFrame, live_totals: DataFrame) -> DataFrame:
     tagged = legacy_totals.select(*TOTALS_COLUMNS, F.lit(0).alias("_rank"), F.lit("legacy").alias("source")).unionByName(
         live_totals.select(*TOTALS_COLUMNS, F.lit(1).alias("_rank"), F.lit("live").alias("source"))
     )
+    # A key has at most one row per source; numeric ``max_by`` buffers keep
+    # this a hash aggregate, and the source follows from the winning rank.
     return (
         tagged.groupBy("monitor_id", "bucket")
-        .agg(F.max_by(F.struct("speed_sum", "vehicle_count", "day", "source"), "_rank").alias("w"))
+        .agg(
+            F.max_by("speed_sum", "_rank").alias("speed_sum"),
+            F.max_by("vehicle_count", "_rank").alias("vehicle_count"),
+            F.max_by("day", "_rank").alias("day"),
+            F.max("_rank").alias("_rank"),
+        )
         .select(
             "monitor_id",
             "bucket",
-            F.col("w.speed_sum").alias("speed_sum"),
-            F.col("w.vehicle_count").alias("vehicle_count"),
-            F.col("w.day").alias("day"),
-            F.col("w.source").alias("source"),
+            "speed_sum",
+            "vehicle_count",
+            "day",
+            F.when(F.col("_rank") == 1, F.lit("live")).otherwise(F.lit("legacy")).alias("source"),
         )
     )
 

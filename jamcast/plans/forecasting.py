@@ -68,9 +68,10 @@ def forecast_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_every_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_every_minute(spark: SparkSession, data_dir: str, totals: DataFrame | None = None) -> DataFrame:
     """Class and verdict of every target with a usable model in every minute
     of the message span."""
+    totals = totals if totals is not None else stored_totals(spark, data_dir)
     rel = tables.monitor_relations(spark, data_dir)
     models = fc.model_table(tables.model_versions(spark, data_dir), rel).where("usable")
     modelled = ft.targets(rel).join(models.select("target_id"), "target_id", "left_semi")
@@ -82,7 +83,7 @@ def forecast_every_minute(spark: SparkSession, data_dir: str) -> DataFrame:
         "target_id",
         F.explode(F.transform(steps, lambda k: F.timestamp_micros(F.lit(lo) + k.cast("bigint") * F.lit(MINUTE_US)))).alias("bucket"),
     )
-    feats = ft.lag_features(anchors, stored_totals(spark, data_dir), rel, fill=ft.FORECAST_FILL)
+    feats = ft.lag_features(anchors, totals, rel, fill=ft.FORECAST_FILL)
     return fc.predict(feats, models).select("target_id", "bucket", "predicted_class", "is_clear", "version")
 
 
@@ -95,7 +96,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         "bucket",
         speed_class(F.try_divide(F.col("speed_sum").cast("double"), F.col("vehicle_count"))).alias("actual"),
     )
-    f = forecast_every_minute(spark, data_dir).join(actual, ["target_id", "bucket"])
+    f = forecast_every_minute(spark, data_dir, totals).join(actual, ["target_id", "bucket"])
     return f.groupBy("target_id", utc_day("bucket").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("predicted_class") == F.col("actual"), True)).alias("class_hits"),

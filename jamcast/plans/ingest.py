@@ -23,11 +23,25 @@ def legacy_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return tt.import_legacy(tables.legacy_totals(spark, data_dir))
 
 
-def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored minute totals: legacy import overlaid by live ingest."""
+def merged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy import overlaid by live ingest, as a plan (not materialised)."""
     return tt.merge_totals(legacy_import(spark, data_dir), live_totals(spark, data_dir))
 
 
+def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored minute totals, materialised once per job.
+
+    Jobs that read the totals several times (labels, feature cells, actual
+    classes) read this table instead of re-parsing the topic for each use.
+    It is written below the shared folder, partitioned by day, which also
+    cuts the lineage: a lost executor re-reads the table rather than
+    re-running ingest.
+    """
+    path = store.run_table(spark, "stored_totals")
+    store.write_table(merged_totals(spark, data_dir), path, ["day"])
+    return store.read_table(spark, path, store.TOTALS_SCHEMA.replace(", write_id BIGINT", ""))
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record's JSON members as text, marking non-objects."""
     return rd.decode_records(tables.speed_messages(spark, data_dir))
@@ -101,7 +115,7 @@ def merge_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_keyed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored minute totals rendered as key ``yyyyMMdd_<id>``, field ``HHmm``
     and value ``<sum>_<count>``."""
-    return tt.to_keyed_layout(stored_totals(spark, data_dir))
+    return tt.to_keyed_layout(merged_totals(spark, data_dir))
 
 
 def monitor_day_totals(
@@ -111,7 +125,7 @@ def monitor_day_totals(
     monitor_ids=("0003", "0004", "0005", "0006", "0007"),
 ) -> DataFrame:
     """All stored minute totals of the given days for the given monitors."""
-    return tt.scan_totals(stored_totals(spark, data_dir), list(days), list(monitor_ids)).select(*tt.TOTALS_COLUMNS)
+    return tt.scan_totals(merged_totals(spark, data_dir), list(days), list(monitor_ids)).select(*tt.TOTALS_COLUMNS)
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,18 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
     )
 
 
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as a whole table (replacing what ``path`` held)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
 def upsert(df: DataFrame, path: str, write_id: int, partition_by: list[str]) -> None:
     """Write ``df`` as write ``write_id`` of the keyed table at ``path``."""
     _overwrite_partitions(df.withColumn("write_id", F.lit(int(write_id)).cast("bigint")), path, [*partition_by, "write_id"])
