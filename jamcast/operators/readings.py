@@ -125,7 +125,7 @@ def decode_records(raw: DataFrame) -> DataFrame:
             F.col("d.monitor_id").alias("monitor_id"),
             F.col("d.speed_text").alias("speed_text"),
         )
-        .dropDuplicates(RECORD_KEY)
+        .distinct()
     )
 
 
