@@ -51,6 +51,22 @@ def utc_minute_of_day(ts: Column | str) -> Column:
     return (F.pmod(us, F.lit(DAY_US)) / F.lit(MINUTE_US)).cast("int")
 
 
+def utc_compact(ts: Column | str) -> Column:
+    """``yyyyMMddHHmmss`` text of a timestamp in UTC (e.g. a model version)."""
+    us = F.unix_micros(_col(ts))
+    secs = (F.pmod(us, F.lit(DAY_US)) / F.lit(1_000_000)).cast("int")
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(utc_day(ts), "yyyyMMdd"),
+        two((secs / 3600).cast("int")),
+        two(F.pmod((secs / 60).cast("int"), F.lit(60))),
+        two(F.pmod(secs, F.lit(60))),
+    )
+
+
 def day_start(day: Column | str) -> Column:
     """Midnight UTC at the start of a DATE."""
     return F.timestamp_seconds(F.unix_date(_col(day)).cast("bigint") * F.lit(86_400))

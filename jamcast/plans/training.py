@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.functions.time import HOUR_US, MINUTE_US, utc_micros, utc_timestamp
+from jamcast.functions.time import HOUR_US, MINUTE_US, utc_compact, utc_micros, utc_timestamp
 from jamcast.operators import features as ft
 from jamcast.operators import models as md
 from jamcast.operators.forecasting import model_table
@@ -276,8 +276,25 @@ def rolling_retrain(
         "as_of",
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(n_runs - 1)), lambda k: F.timestamp_micros(F.lit(lo) + k * F.lit(HOUR_US)))),
     )
-    metrics, _ = md.train_and_evaluate(samples, groups, ["as_of", "target_id"])
+    metrics, fitted = md.train_and_evaluate(samples, groups, ["as_of", "target_id"])
     root = store.run_table(spark, "rolling")
     metrics = metrics.persist()
-    store.write_accuracy_log(metrics, f"{root}/accuracy_log", mode="append")
+    # The accuracy log gets one partition per hour, appended in hour order.
+    metrics.write.mode("append").partitionBy("as_of").parquet(f"{root}/accuracy_log")
+    # Each hour's published models are saved, then registered with the hour
+    # as their training time, so the newest registration after any hour is
+    # the last model published up to it.
+    published = (
+        metrics.where(F.col("status") == "published")
+        .join(fitted, ["as_of", "target_id"])
+        .select(
+            "target_id",
+            utc_compact("as_of").alias("version"),
+            F.col("as_of").alias("trained_at"),
+            "weights",
+            "intercepts",
+        )
+    )
+    saved = store.save_models(published, f"{root}/models")
+    store.register_models(saved.orderBy("trained_at"), f"{root}/registry")
     return metrics.select("as_of", "target_id", "n_train", "n_test", "accuracy", "status")
