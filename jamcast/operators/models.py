@@ -2,19 +2,16 @@
 
 A model maps the lagged feature vector of a target to its speed class
 (0..6) with a multinomial logistic regression.  Each target (or each
-``(run, target)`` group) has its own model, but all of them are fitted in
-**one** Spark ML job: every group gets its own block of coefficients in a
-block-diagonal design (``Interaction`` of a one-hot group indicator with the
-group's features).  With no regularisation the loss is a sum of independent
-per-group losses over disjoint coefficients, so the joint optimum is exactly
-the per-group optima, while the number of Spark jobs no longer grows with the
-number of targets.
+``(run, target)`` group) has its own Spark ML model, fitted on its own
+training rows; splitting, scoring, accuracy and the gate are DataFrame
+expressions over all groups at once.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Interaction, OneHotEncoder
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +99,33 @@ def gate(acc, min_accuracy: float = MIN_ACCURACY):
 # --- fitting --------------------------------------------------------------------
 
 
+def _fit_one(rows: DataFrame, classes: int, fit_intercept: bool, max_iter: int, tol: float):
+    """Fit one group's model with Spark ML; returns (weights, intercepts)."""
+    label_meta = {"ml_attr": {"type": "nominal", "num_vals": classes, "name": "label"}}
+    data = rows.select(
+        array_to_vector("features").alias("_x"),
+        F.col("label").cast("double").alias("label", metadata=label_meta),
+    )
+    lr = LogisticRegression(
+        featuresCol="_x",
+        labelCol="label",
+        family="multinomial",
+        fitIntercept=fit_intercept,
+        regParam=0.0,
+        standardization=True,
+        maxIter=max_iter,
+        tol=tol,
+    )
+    model = lr.fit(data)
+    coef = model.coefficientMatrix.toArray()
+    weights = [[float(v) for v in row] for row in coef]
+    if fit_intercept:
+        intercepts = [float(v) for v in model.interceptVector.toArray()]
+    else:
+        intercepts = [0.0] * coef.shape[0]
+    return weights, intercepts
+
+
 def fit_models(
     train: DataFrame,
     group: list[str],
@@ -109,109 +133,46 @@ def fit_models(
     fit_intercept: bool = False,
     max_iter: int = 100,
     tol: float = 1e-6,
-    rows_per_partition: int = 50_000,
+    concurrency: int | None = None,
 ) -> DataFrame:
-    """Fit one multinomial logistic regression per group, in one Spark ML job.
+    """Fit one multinomial logistic regression per group with Spark ML.
 
     ``train`` has the ``group`` columns, ``features ARRAY<DOUBLE>`` and
     ``label INT``.  Returns one row per group with ``weights`` (``classes``
     rows of the group's feature width) and ``intercepts`` (``classes``
-    values; zeros unless ``fit_intercept``).  No regularisation; classes
-    absent from a group still get rows, as the class count is declared.
+    values; zeros unless ``fit_intercept``).  No regularisation, Spark ML's
+    L-BFGS defaults otherwise; classes absent from a group still get rows,
+    as the class count is declared in the label metadata.
+
+    Each fit is an iterative Spark job over one group's cached samples.  The
+    fits are independent and latency-bound, so a bounded pool of driver
+    threads runs several at once; the samples never leave the executors,
+    and only the fitted coefficients (``classes x width`` numbers per group)
+    come back to the driver.
     """
     spark = train.sparkSession
     rows = train.select(*group, "features", "label").persist()
-    groups = rows.groupBy(*group).agg(F.max(F.size("features")).alias("_width"))
-    indexed = spark.createDataFrame(
-        groups.rdd.zipWithIndex().map(lambda p: (*p[0], float(p[1]))),
-        T.StructType([*groups.schema.fields, T.StructField("_gid", T.DoubleType())]),
-    ).persist()
-    n_groups = indexed.count()
+    keys = [tuple(r) for r in rows.select(*group).distinct().collect()]
+    key_fields = [f for f in rows.schema.fields if f.name in group]
     schema = T.StructType(
         [
-            *[f for f in groups.schema.fields if f.name in group],
+            *key_fields,
             T.StructField("weights", T.ArrayType(T.ArrayType(T.DoubleType()))),
             T.StructField("intercepts", T.ArrayType(T.DoubleType())),
         ]
     )
-    if n_groups == 0:
-        rows.unpersist()
-        indexed.unpersist()
-        return spark.createDataFrame([], schema)
-    # One group alone has no other rows to contrast its indicator column
-    # with, so its intercept is fitted natively.
-    native_intercept = fit_intercept and n_groups == 1
-    block_intercept = fit_intercept and not native_intercept
-    width = int(indexed.agg(F.max("_width")).first()[0]) + (1 if block_intercept else 0)
-    # Spark ML ignores a feature that is constant over the rows it is fitted
-    # on.  Constant within its group is what a per-group fit would ignore,
-    # so such entries are zeroed to keep each block's optimum equal to its
-    # own fit (otherwise a constant column would act as a free intercept).
-    spread = (
-        rows.select(*group, F.posexplode("features").alias("_j", "_v"))
-        .groupBy(*group, "_j")
-        .agg((F.max("_v") > F.min("_v")).alias("_varies"))
-        .groupBy(*group)
-        .agg(F.map_from_entries(F.collect_list(F.struct("_j", "_varies"))).alias("_mask"))
-    )
-    feats = F.transform(
-        "features", lambda x, i: F.when(F.coalesce(F.try_element_at("_mask", i), F.lit(False)), x).otherwise(F.lit(0.0))
-    )
-    if block_intercept:
-        feats = F.concat(feats, F.array(F.lit(1.0)))
-    # Pad every vector to the common block width so block g spans
-    # [g * width, (g + 1) * width).
-    padded = F.concat(feats, F.array_repeat(F.lit(0.0), F.lit(width) - F.size(feats)))
-    label_meta = {"ml_attr": {"type": "nominal", "num_vals": classes, "name": "label"}}
-    x_meta = {
-        "ml_attr": {
-            "attrs": {"numeric": [{"idx": i, "name": f"x{i}"} for i in range(width)]},
-            "num_attrs": width,
-        }
-    }
-    design = rows.join(spread, group).join(F.broadcast(indexed.select(*group, "_gid")), group).select(
-        *group,
-        "_gid",
-        array_to_vector(padded).alias("_x", metadata=x_meta),
-        F.col("label").cast("double").alias("label", metadata=label_meta),
-    )
-    onehot = OneHotEncoder(inputCols=["_gid"], outputCols=["_g"], dropLast=False).fit(design)
-    design = Interaction(inputCols=["_g", "_x"], outputCol="_design").transform(onehot.transform(design))
-    # Each optimiser step is one pass over the samples; size the partitions
-    # to the samples (not to the cluster) so small fits are not dominated by
-    # task start-up, while large ones still spread over many tasks.
-    n_rows = rows.count()
-    design = design.repartition(max(1, -(-n_rows // rows_per_partition))).persist()
-    lr = LogisticRegression(
-        featuresCol="_design",
-        labelCol="label",
-        family="multinomial",
-        fitIntercept=native_intercept,
-        regParam=0.0,
-        standardization=True,
-        maxIter=max_iter,
-        tol=tol,
-    )
-    model = lr.fit(design)
-    coef = model.coefficientMatrix.toArray()
-    native = model.interceptVector.toArray() if native_intercept else None
-    design.unpersist()
+
+    def fit(key):
+        cond = F.lit(True)
+        for name, value in zip(group, key):
+            cond = cond & (F.col(name) == F.lit(value))
+        weights, intercepts = _fit_one(rows.where(cond).coalesce(1), classes, fit_intercept, max_iter, tol)
+        return (*key, weights, intercepts)
+
+    workers = concurrency or max(4, 2 * spark.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(keys) or 1))) as pool:
+        out = list(pool.map(fit, keys))
     rows.unpersist()
-    n_rows_coef = coef.shape[0]
-    out = []
-    for g in indexed.collect():
-        gid = int(g["_gid"])
-        w_g = int(g["_width"])
-        block = coef[:, gid * width : gid * width + width]
-        weights = [[float(v) for v in block[c, :w_g]] for c in range(n_rows_coef)]
-        if native_intercept:
-            icpt = [float(v) for v in native]
-        elif block_intercept:
-            icpt = [float(block[c, width - 1]) for c in range(n_rows_coef)]
-        else:
-            icpt = [0.0] * n_rows_coef
-        out.append((*[g[c] for c in group], weights, icpt))
-    indexed.unpersist()
     return spark.createDataFrame(out, schema)
 
 
