@@ -73,3 +73,22 @@ CASES = [
 def test_job_matches_brute_force(spark, data_root, folder, name, job, brute, key):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d).toPandas(), brute(d), key)
+
+
+def test_published_messages_ingest_to_the_same_totals(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from jamcast.operators import readings as rd
+    from jamcast.operators import totals as tt
+
+    d = f"{data_root}/sf0.001"
+    published = ingest.publish_readings(spark, d)
+    as_topic = (
+        published.withColumn("topic_partition", F.lit(0))
+        .withColumn("msg_offset", F.monotonically_increasing_id())
+        .withColumn("msg_key", F.lit(None).cast("string"))
+    )
+    again = tt.speed_totals(rd.readings(as_topic))
+    original = tt.speed_totals(rd.readings(spark.read.parquet(f"{d}/speed_messages.parquet")))
+    assert again.exceptAll(original).count() == 0
+    assert original.exceptAll(again).count() == 0
