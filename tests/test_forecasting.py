@@ -1,4 +1,7 @@
-"""Request parsing, forecasts and the forecasts table."""
+"""Request parsing, forecasts and the forecasts table.
+
+Requests and models here, the malformed ones included, are made up for the tests.
+"""
 
 import datetime as dt
 

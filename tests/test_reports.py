@@ -1,4 +1,7 @@
-"""Congestion reports, graph jobs and topic-quality views on small hand-made rows."""
+"""Congestion reports, graph jobs and topic-quality views on small hand-made rows.
+
+All rows here, the invalid messages included, are made up for the tests.
+"""
 
 import datetime as dt
 

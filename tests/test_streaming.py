@@ -1,4 +1,7 @@
-"""Streaming ingest against batch ingest, including a stop and restart."""
+"""Streaming ingest against batch ingest, including a stop and restart.
+
+The topic records here, broken ones included, are made up for the tests.
+"""
 
 import os
 

@@ -1,4 +1,8 @@
-"""Minute totals, legacy import, merge and the key-value layout."""
+"""Minute totals, legacy import, merge and the key-value layout.
+
+The messages and exported rows here, malformed ones included, are made up for
+the tests.
+"""
 
 import datetime as dt
 
