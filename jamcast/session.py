@@ -14,21 +14,27 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage that every executor can reach;
-    jobs keep their tables and streaming checkpoints below it.  Only when the
-    setting is absent (a laptop or a unit test) is a fresh local folder made
-    and recorded in the session, so later calls agree on it.
+    jobs keep their tables and streaming checkpoints below it.  A session that
+    runs on one machine may leave it out and gets a folder of its own; a
+    cluster without it is an error, since executors could not read each
+    other's files.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="jamcast-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def use_checkpoints(spark: SparkSession) -> None:
+    """Makes sure that ``DataFrame.checkpoint`` has a shared folder to write to."""
+    shared_root(spark)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the shared root."""
     return f"{shared_root(spark)}/jamcast/{job}/{uuid.uuid4().hex}"
