@@ -7,8 +7,9 @@ and ``pages`` as Parquet, works on the whole table and returns one DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jamcast.llm import packing, quality_rules
+from jamcast.llm import graded_quality, packing, quality_rules, toxicity, url_filter
 from jamcast.session import use_checkpoints
 
 
@@ -29,3 +30,24 @@ def rule_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of at most 1024 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), with_ids=False)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each toxicity category and the verdict for every document."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents, table(spark, folder, "labels")))
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document: 0 junk, 1 readable but toxic, 2 good."""
+    documents, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    model = graded_quality.learn_grades(documents, labels.select("doc_id", grade.alias("grade")), 3)
+    return graded_quality.score_grades(documents, model)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, fitting rule and verdict for every page's address."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, url_filter.learn_urls())
+    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_odds")

@@ -28,9 +28,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from jamcast.llm.texts import in_slices, text_bytes
+from jamcast.llm.texts import in_slices
 from jamcast.llm.tokens import encode, encoding, vocabulary
 
 LENGTH = 1024
@@ -169,9 +168,9 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([owner, *columns], names=[key, *[n for n, _ in fields]])
 
         for batch in batches:
-            for part in in_slices(batch, text, 1 << 20):
+            for part, texts in in_slices(batch, text, 1 << 20):
                 keys.append(part.column(key))
-                for data in part.column(text).to_pylist():
+                for data in texts:
                     parts += [ids := encode(coder, data), end]
                     held += len(ids) + 1
                 if held >= BLOCK_TOKENS:
@@ -181,5 +180,4 @@ def pack_documents(
 
     kind = documents.schema[key].dataType.simpleString()
     schema = f"`{key}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    rows = documents.select(F.col(key), text_bytes(text).alias(text))
-    return rows.mapInArrow(run, schema + ", ids binary" * with_ids)
+    return documents.select(key, text).mapInArrow(run, schema + ", ids binary" * with_ids)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.llm.texts import ASCII_SPACE, CONTINUATION, map_texts, text_bytes
+from jamcast.llm.texts import ASCII_SPACE, CONTINUATION, map_texts
 
 SYMBOLS = b"#*$%&|<>"
 LETTERS = bytes([*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)])
@@ -66,16 +66,13 @@ def text_stats(data: bytes) -> tuple[int, ...]:
     )
 
 
-def with_text_stats(documents: DataFrame, text: str = "text") -> DataFrame:
-    """All columns but the text, and the counts of ``STATS`` as long columns.
+def with_text_stats(documents: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """The documents with the counts of ``STATS`` as long columns.
 
-    A null text counts as empty: all counts are 0.  Columns of the input that
-    have the name of a count are replaced.
+    The text itself is left out unless asked for.  A null text counts as empty:
+    all counts are 0.  Columns that have the name of a count are replaced.
     """
-    kept = [c for c in documents.columns if c != text and c not in STATS]
-    rows = documents.select(*[F.col(f"`{c}`") for c in kept], text_bytes(text).alias(text))
-    schema = ", ".join(f"{c} long" for c in STATS)
-    return map_texts(rows, text, schema, pa.schema([(c, pa.int64()) for c in STATS]), lambda: text_stats)
+    return map_texts(documents, text, dict.fromkeys(STATS, pa.int64()), lambda: text_stats, keep_text)
 
 
 def share(part: str, whole: str) -> Column:

@@ -1,6 +1,6 @@
 """Small helpers that read text as UTF-8 bytes.
 
-Python tasks get texts as Arrow binary, so nothing is decoded unless an
+Python tasks look at texts as Arrow binary, so nothing is decoded unless an
 operator needs characters.  Words are runs of anything but ASCII white space,
 which is how ``bytes.split`` cuts.
 """
@@ -9,53 +9,56 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
 CONTINUATION = bytes(range(0x80, 0xC0))
 
 
-def text_bytes(text: str | Column) -> Column:
-    """The text as UTF-8 bytes; null counts as empty."""
-    column = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(column.cast("string").cast("binary"), F.lit(b""))
-
-
-def in_slices(batch: pa.RecordBatch, column: str, budget: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about ``budget`` bytes of ``column``, so
-    that a batch with long texts is never turned into Python objects at once."""
-    sizes = pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)
-    start = total = 0
-    for i, size in enumerate(sizes):
-        if total and total + size > budget:
-            yield batch.slice(start, i - start)
-            start, total = i, 0
-        total += int(size)
-    if start < batch.num_rows:
-        yield batch.slice(start)
+def in_slices(batch: pa.RecordBatch, text: str, budget: int = 8 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The rows of a batch and their texts (null: empty) in slices of about
+    ``budget`` bytes, so that long texts never all become Python objects at once."""
+    column = batch.column(text).cast(pa.binary())
+    sizes = np.nan_to_num(pc.binary_length(column).to_numpy(zero_copy_only=False)).astype(np.int64)
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < batch.num_rows:
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + budget, side="right")))
+        yield batch.slice(start, stop - start), [x or b"" for x in column.slice(start, stop - start).to_pylist()]
+        start = stop
 
 
 def map_texts(
-    rows: DataFrame, text: str, schema: str, arrow: pa.Schema, compute: Callable[[], Callable[[bytes], tuple]]
+    rows: DataFrame,
+    text: str,
+    added: dict[str, pa.DataType],
+    compute: Callable[[], Callable[[bytes], tuple]],
+    keep_text: bool = False,
 ) -> DataFrame:
-    """One result row for each row: all columns but ``text``, then ``schema``.
+    """One result row for each row, with values computed from its text.
 
-    ``compute`` is called once for each task and returns the function that
-    maps a text's bytes to the values of the new columns.
+    The result has the columns of ``rows``, without the text unless
+    ``keep_text`` is set, then those of ``added``, which replace columns of the
+    same name.  ``compute`` is called once in each task and returns the function
+    from a text's bytes (null: empty) to the values of the added columns.
     """
-    keys = [c for c in rows.columns if c != text]
+    kept = [f for f in rows.schema if f.name not in added and (keep_text or f.name != text)]
+    schema = StructType([*kept, *[StructField(n, from_arrow_type(t)) for n, t in added.items()]])
+    names = [f.name for f in kept]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = compute()
         for batch in batches:
-            for part in in_slices(batch, text):
-                values = [one(x) for x in part.column(text).to_pylist()]
-                columns = [part.column(k) for k in keys]
-                columns += [pa.array(c, f.type) for c, f in zip(zip(*values), arrow, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=[*keys, *arrow.names])
-
-    described = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != text)
-    return rows.mapInArrow(run, f"{described}, {schema}")
+            for part, texts in in_slices(batch, text):
+                values = zip(*[one(x) for x in texts], strict=True)
+                columns = [part.column(n) for n in names]
+                columns += [pa.array(v, t) for v, t in zip(values, added.values(), strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*names, *added])
+
+    return rows.select(*{f.name: f"`{f.name}`" for f in kept} | {text: f"`{text}`"}).mapInArrow(run, schema)
