@@ -1,0 +1,32 @@
+"""Connected components of a graph given as edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, for every node of
+    ``edges`` (``a``, ``b``) but the roots.
+
+    Each round hangs every node's larger neighbours, then its smaller ones, on
+    the smallest node in sight, until each edge leads to a root.  The number of
+    rounds grows with the logarithm of the longest path.  A round's edges are
+    written to the checkpoint folder, so lost executors cost one round at most.
+    """
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges, before = edges.checkpoint(), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+        larger = larger.where("a <> b").distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("root"))
+        smaller = larger.join(least, "a")
+        smaller = smaller.select(F.col("b").alias("a"), F.col("root").alias("b")).union(least).where("a <> b")
+        edges = smaller.distinct().checkpoint()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        before = state

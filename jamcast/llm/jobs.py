@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.llm import graded_quality, packing, quality_rules, toxicity, url_filter
+from jamcast.llm import graded_quality, packing, quality_rules, similar_texts, toxicity, url_filter
 from jamcast.session import use_checkpoints
 
 
@@ -51,3 +51,9 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select("page_id", "url")
     judged = url_filter.judge_urls(pages, url_filter.learn_urls())
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_odds")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document: five-word shingles, similarity 0.8 or more."""
+    use_checkpoints(spark)
+    return similar_texts.group_similar(table(spark, folder, "documents"))
