@@ -13,11 +13,13 @@ shingles that bounds the number of shingles found in only one of them.
   one difference and so counts twice.  This suits short texts, whose segments
   would otherwise hold next to nothing.  Each band takes the mix of both kinds
   with the least expected cost in keys and chance matches.
-* **Spare segments.**  Empty parts match by chance, so they are no keys.  Each
-  band has enough spare segments to make up for them; only a set with more
-  empty parts than that indexes them too.
-* **Exact check.**  Sets that share a key, directly or over others, are brought
-  together, in blocks of bounded size, and their true overlaps are counted.
+* **Spare segments.**  Bands have more segments than that needs, so linked sets
+  share several keys.  This pays for leaving out keys that match by chance:
+  those of empty parts, and, for a set with few such keys, those that many sets
+  have, for instance because of a common passage.  Sets that share only one or
+  two of the remaining keys need no further look.
+* **Exact check.**  The candidates that hang together are brought together, in
+  blocks of bounded size, and their true overlaps are counted.
 
 Equal sets count as one throughout, and a group of any size is described by the
 links of a spanning tree, so neither copies nor near copies are ever paired off.
@@ -43,6 +45,7 @@ BAND_GROWTH = 1.5
 #: Expected cost, in keys, of a key that says little: from an empty part, and from a
 #: part of one shingle, which texts with a common phrase share.
 EMPTY_COST, SINGLE_COST = 50, 5
+COMMON_KEY = 16  # sets; a key of more sets is common
 BLOCK_SHINGLES = 1 << 21
 MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -93,8 +96,9 @@ class Band:
                 best = cost, loose, loose + plain
         self.loose, self.segments = best[1:]
 
-    def keys(self, codes: np.ndarray, partner: int) -> np.ndarray:
-        """Keys of a set, given the size of the partner with which it may differ most."""
+    def keys(self, codes: np.ndarray, partner: int) -> tuple[np.ndarray, int]:
+        """Keys of a set, given the size of the partner with which it may differ most,
+        and how many of them may be left out without losing a link."""
         units = most_differences(len(codes), partner, self.percent) + 1 + self.spare
         used = min(self.segments, max(self.loose, units - self.loose))
         salted = mixed(codes ^ mixed(MIX[2:] + np.uint64(self.number)))
@@ -117,7 +121,8 @@ class Band:
         names.append(kept)
         values.append(np.zeros(len(kept), np.uint64))
         place = (np.concatenate(names) + (self.number << 32)).astype(np.uint64)
-        return np.unique(mixed(np.concatenate(values) + mixed(place * MIX[2])))
+        slack = max(0, self.spare - len(plain_empty)) if self.loose < used else 0
+        return np.unique(mixed(np.concatenate(values) + mixed(place * MIX[2]))), slack
 
 
 @functools.lru_cache(maxsize=None)
@@ -131,16 +136,17 @@ def bands(percent: int) -> list[Band]:
     return found
 
 
-def index_keys(codes: np.ndarray, percent: int = SIMILARITY) -> np.ndarray:
+def index_keys(codes: np.ndarray, percent: int = SIMILARITY) -> tuple[np.ndarray, int]:
     """A set's keys in its own band and, where a linked set may be in the band
-    below, in that one."""
+    below, in that one; and how many keys may be left out."""
     n = len(codes)
     every = bands(percent)
     k = int(np.searchsorted([b.low for b in every], n, side="right")) - 1
-    keys = every[k].keys(codes, n * 100 // percent)
+    keys, slack = every[k].keys(codes, n * 100 // percent)
     if k and every[k - 1].high * 100 >= percent * n:
-        keys = np.concatenate([keys, every[k - 1].keys(codes, every[k - 1].high)])
-    return keys.view(np.int64)
+        more, other = every[k - 1].keys(codes, every[k - 1].high)
+        keys, slack = np.concatenate([keys, more]), min(slack, other)
+    return keys.view(np.int64), slack
 
 
 def set_name(codes: np.ndarray) -> int:
@@ -148,48 +154,104 @@ def set_name(codes: np.ndarray) -> int:
 
 
 def keyed_sets(documents: DataFrame, text: str, words: int, percent: int) -> DataFrame:
-    """``key`` and ``node`` for every index key of every distinct set."""
+    """``key``, ``node`` and the node's ``slack`` for every index key of every distinct set."""
+    names = ["key", "node", "slack"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # spares the task most copies; others do no harm
         for batch in batches:
             for _, texts in in_slices(batch, text, 2 << 20):
-                keys, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                found = [np.zeros((3, 0), np.int64)]
                 for data in texts:
                     codes = shingles(data, words)
                     node = set_name(codes)
                     if len(codes) and node not in seen:
                         seen.add(node)
-                        keys.append(index_keys(codes, percent))
-                        nodes.append(np.full(len(keys[-1]), node))
+                        keys, slack = index_keys(codes, percent)
+                        found.append(np.stack([keys, np.full(len(keys), node), np.full(len(keys), slack)]))
                 if len(seen) > 1 << 20:
                     seen.clear()
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, nodes)], ["key", "node"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], names)
 
-    return documents.select(text).mapInArrow(run, "key long, node long")
+    return documents.select(text).mapInArrow(run, "key long, node long, slack long")
 
 
-def stars(keyed: DataFrame) -> DataFrame:
-    """Links each set to the first one with the same key: ``a``, ``b``."""
+def shared_keys(keyed: DataFrame) -> DataFrame:
+    """Sets that share keys, from rows in the order of keys.
+
+    For a key of at most ``COMMON_KEY`` sets, each two of them (``a``, ``b``) with
+    ``slack``, the smaller one's, and the number of such keys, counted task by
+    task.  For a common key, each set with the key as ``b`` and ``n`` null.
+    """
+    names = ["a", "b", "slack", "n"]
+
+    def counted(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        a, b, slack = np.concatenate([*pairs, np.zeros((3, 0), np.int64)], axis=1)
+        order = np.lexsort([b, a])
+        a, b, slack = a[order], b[order], slack[order]
+        starts = np.flatnonzero((np.diff(a, prepend=0) != 0) | (np.diff(b, prepend=0) != 0) | (np.arange(len(a)) == 0))
+        n = np.diff(starts, append=len(a))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (a[starts], b[starts], slack[starts], n)], names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, hub = None, 0
-        for batch in batches:
-            key, node = (batch.column(c).to_numpy() for c in ("key", "node"))
-            if not len(key):
+        rest = np.zeros((3, 0), np.int64)  # of the last key, which may go on in the next batch
+        common = None  # the last key, if it is known to be common
+        pairs: list[np.ndarray] = []
+        held = 0
+        for batch in batches_and_end(batches):
+            rows = rest if batch is None else np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            if not rows.shape[1]:
                 continue
-            begins = np.flatnonzero(np.diff(key, prepend=key[0] - 1 if key[0] != last else key[0]))
-            first = np.full(len(key), hub)
-            for_each = np.zeros(len(key), np.int64)
-            for_each[begins] = 1
-            group = np.cumsum(for_each)
-            first = np.concatenate([[hub], node[begins]])[group]
-            last, hub = key[-1], first[-1]
-            apart = node != first
-            pairs = np.unique(np.stack([node[apart], first[apart]]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-    return keyed.repartition("key").sortWithinPartitions("key", "node").mapInArrow(run, "a long, b long").distinct()
+            first = np.append(True, np.any(rows[:2, 1:] != rows[:2, :-1], axis=0))
+            rows = rows[:, first]  # copies of a set in different tasks
+            key = rows[0]
+            group = np.cumsum(np.diff(key, prepend=key[0]) != 0)
+            often = (np.bincount(group) > COMMON_KEY)[group] | (key == common)
+            last = group == group[-1]
+            common = key[-1] if often[-1] else None
+            done = np.ones(len(key), bool) if batch is None else ~last | often
+            rest = rows[:, ~done]
+            rows, often = rows[:, done], often[done]
+            hot = rows[:, often]
+            if hot.shape[1]:
+                columns = [pa.array(hot[1]), pa.array(hot[0]), pa.array(hot[2]), pa.nulls(hot.shape[1], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names)
+            rows = rows[:, ~often]
+            for step in range(1, COMMON_KEY):
+                same = np.flatnonzero(rows[0, step:] == rows[0, :-step])
+                if not len(same):
+                    break
+                one, two = rows[:, same], rows[:, same + step]
+                pairs.append(np.stack([one[1], two[1], np.minimum(one[2], two[2])]))
+                held += len(same)
+            if held > 1 << 20:
+                yield counted(pairs)
+                pairs, held = [], 0
+        yield counted(pairs)
+
+    return keyed.repartition("key").sortWithinPartitions("key", "node").mapInArrow(run, "a long, b long, slack long, n long")
+
+
+def batches_and_end(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
+def candidate_links(keyed: DataFrame) -> DataFrame:
+    """Edges (``a``, ``b``) that connect all sets which may be linked.
+
+    Linked sets share more keys than the slack of either.  Half of the slack
+    allows a set to do without its common keys; the other half is then the
+    number of further keys that a pair must share.  Only sets with more common
+    keys, such as those in large groups of near copies, are connected by them,
+    each with the key, not with each other.
+    """
+    shared = shared_keys(keyed).checkpoint()
+    pairs = shared.where("n is not null").groupBy("a", "b").agg(F.sum("n").alias("n"), F.min("slack").alias("slack"))
+    common = shared.where("n is null")
+    bound = common.groupBy("a").agg(F.count("*").alias("n"), F.min("slack").alias("slack")).where("n > floor(slack / 2)")
+    links = pairs.where("n > floor(slack / 2)").select("a", "b")
+    return links.union(common.select("a", "b").join(bound.select("a"), "a"))
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -274,7 +336,7 @@ def group_similar(
 
     rows = documents.select(key, text).where(F.col(key).isNotNull())
     described = map_texts(rows, text, added, lambda: describe).checkpoint()
-    together = connected(stars(keyed_sets(rows, text, words, percent)))
+    together = connected(candidate_links(keyed_sets(rows, text, words, percent)))
     together = together.union(together.select(F.col("root").alias("node"), "root").distinct())
     nodes = described.groupBy("node").agg(F.min(key).alias(key), F.first("n_shingles").alias("n_shingles"))
     candidates = nodes.join(together, "node").checkpoint()
