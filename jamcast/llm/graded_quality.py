@@ -67,7 +67,7 @@ def fit_grades(examples: Examples, grade: np.ndarray, n_grades: int, penalty: fl
     """
     grade = grade.astype(int)
     chosen = np.unique(
-        np.concatenate([examples.screened((grade >= k).astype(float), most, 5, 4.0) for k in range(1, n_grades)])
+        np.concatenate([examples.screened(grade >= k, most, 4.0) for k in range(1, n_grades)])
     )
     place = np.full(BUCKETS, -1)
     place[chosen] = np.arange(len(chosen))

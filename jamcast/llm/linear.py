@@ -34,27 +34,30 @@ class Examples:
     n: int
 
     @classmethod
-    def of(cls, sets: list[np.ndarray]) -> Examples:
-        row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        return cls(row, np.concatenate([*sets, np.zeros(0, np.int32)]).astype(np.int64), len(sets))
+    def of(cls, sizes: np.ndarray, column: np.ndarray, least_rows: int = 1) -> Examples:
+        """Rows of the given sizes, whose buckets ``column`` holds one row after the
+        other.  Buckets of fewer than ``least_rows`` rows are left out."""
+        common = (np.bincount(column, minlength=BUCKETS) >= least_rows)[column]
+        row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        return cls(row[common], column[common], len(sizes))
 
     def take(self, chosen: np.ndarray) -> Examples:
         """The rows where ``chosen`` is true."""
-        number = np.cumsum(chosen) - 1
+        number = np.cumsum(chosen, dtype=np.int32) - 1
         held = chosen[self.row]
         return Examples(number[self.row[held]], self.column[held], int(chosen.sum()))
 
-    def screened(self, positive: np.ndarray, most: int, least_rows: int, least_z: float) -> np.ndarray:
+    def screened(self, positive: np.ndarray, most: int, least_z: float) -> np.ndarray:
         """Buckets whose share of rows differs most between the two classes."""
-        yes = np.bincount(self.column, positive[self.row], BUCKETS)
+        positive = positive.astype(bool)
+        yes = np.bincount(self.column[positive[self.row]], minlength=BUCKETS)
         both = np.bincount(self.column, minlength=BUCKETS)
         n_yes, n = max(positive.sum(), 1), max(self.n, 2)
         rate = both / n
         spread = np.sqrt(np.maximum(rate * (1 - rate), 1e-9) * (1 / n_yes + 1 / max(n - n_yes, 1)))
         z = np.abs(yes / n_yes - (both - yes) / max(n - n_yes, 1)) / spread
-        z[both < least_rows] = 0
         best = np.argsort(-z, kind="stable")[:most]
-        return best[z[best] >= least_z]
+        return best[(z[best] >= least_z) & (both[best] > 0)]
 
 
 def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray, steps: int = 80) -> np.ndarray:
@@ -105,7 +108,6 @@ def fit_logistic(
     extra: np.ndarray | None = None,
     penalty: float = 1.0,
     most: int = 1024,
-    least_rows: int = 5,
     least_z: float = 4.0,
 ) -> Logistic:
     """Logistic regression with a squared penalty on the weights.
@@ -115,7 +117,7 @@ def fit_logistic(
     """
     label = label.astype(float)
     extra = np.zeros((examples.n, 0)) if extra is None else extra
-    chosen = examples.screened(label, most, least_rows, least_z)
+    chosen = examples.screened(label, most, least_z)
     place = np.full(BUCKETS, -1)
     place[chosen] = np.arange(len(chosen))
     column = place[examples.column]

@@ -6,12 +6,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.llm.linear import Examples
 from jamcast.llm.texts import map_texts
 
+LEAST_ROWS = 5
+
 
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, features: Callable[[bytes], np.ndarray], key: str, text: str, most: int
@@ -19,14 +22,18 @@ def labelled_sample(
     """Features and labels of at most ``most`` documents, chosen by a hash of the key.
 
     Rows of ``labels`` with a null are left out and a repeated key counts once,
-    with its largest labels.  The sample is small enough to send to every task,
+    with its largest labels.  Features of fewer than ``LEAST_ROWS`` documents are
+    left out.  The sample is small enough to send to every task,
     so the texts are not shuffled.
     """
     names = [c for c in labels.columns if c != key]
     sample = labels.dropna().groupBy(key).agg(*[F.max(c).alias(c) for c in names])
     sample = sample.orderBy(F.xxhash64(F.col(key)), key).limit(most)
     rows = documents.select(key, text).join(F.broadcast(sample), key)
-    found = map_texts(rows, text, {"found": pa.binary()}, lambda: lambda data: (features(data).tobytes(),)).collect()
-    found.sort(key=lambda r: r[key])
-    sets = [np.frombuffer(r["found"], np.int32) for r in found]
-    return Examples.of(sets), {c: np.array([r[c] for r in found], float) for c in names}
+    found = map_texts(rows, text, {"found": pa.binary()}, lambda: lambda data: (features(data).tobytes(),))
+    found = found.toArrow().sort_by(key)
+    sets = found.column("found").combine_chunks()
+    sizes = pc.binary_length(sets).to_numpy(zero_copy_only=False) // 4
+    column = np.frombuffer(b"".join(x.as_buffer() for x in sets), np.int32)
+    examples = Examples.of(sizes, column, least_rows=LEAST_ROWS)
+    return examples, {c: found.column(c).to_numpy().astype(float) for c in names}

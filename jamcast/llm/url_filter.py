@@ -87,8 +87,9 @@ def learn_urls(blocked: Iterable[str] = BLOCKED_URLS, allowed: Iterable[str] = A
     """Log odds that an address is to be blocked."""
     urls = [*blocked, *allowed]
     label = np.arange(len(urls)) < len(urls) - len([*allowed])
-    examples = Examples.of([grams(*split_url(u)) for u in urls])
-    return fit_logistic(examples, label, penalty=0.3, most=8192, least_rows=1, least_z=0.0)
+    found = [grams(*split_url(u)) for u in urls]
+    examples = Examples.of(np.array([len(x) for x in found]), np.concatenate(found))
+    return fit_logistic(examples, label, penalty=0.3, most=8192, least_z=0.0)
 
 
 def fitting_rule(host: str, path: str, rules: dict[str, dict[str, str]]) -> str | None:
