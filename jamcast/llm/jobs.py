@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.llm import graded_quality, packing, quality_rules, similar_texts, toxicity, url_filter
-from jamcast.session import use_checkpoints
+from jamcast.llm import graded_quality, packing, quality_rules, similar_texts, toxicity, url_filter, word_bpe
+from jamcast.llm import training_order as order
+from jamcast.session import run_folder, use_checkpoints
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +58,16 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document: five-word shingles, similarity 0.8 or more."""
     use_checkpoints(spark)
     return similar_texts.group_similar(table(spark, folder, "documents"))
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents' token sequences in random order and returns each one's slot."""
+    shards = run_folder(spark, "training_order")
+    return order.materialise_order(table(spark, folder, "documents"), shards, seed=20_240_517)
+
+
+def encoded_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens and digests of the ids and of the decoded text for every document."""
+    found = word_bpe.encode_and_decode(table(spark, folder, "documents").select("doc_id", "text"))
+    digests = {f"{c}_sha256": F.sha2(F.col(c).cast("binary"), 256) for c in ("ids", "decoded")}
+    return found.select("doc_id", "n_tokens", *[column.alias(name) for name, column in digests.items()])
