@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.llm import graded_quality, packing, quality_rules, similar_texts, toxicity, url_filter, word_bpe
+from jamcast.llm import graded_quality, language_model, packing, quality_rules, similar_texts, toxicity, url_filter, word_bpe
 from jamcast.llm import training_order as order
 from jamcast.session import run_folder, use_checkpoints
 
@@ -71,3 +71,10 @@ def encoded_words(spark: SparkSession, folder: str) -> DataFrame:
     found = word_bpe.encode_and_decode(table(spark, folder, "documents").select("doc_id", "text"))
     digests = {f"{c}_sha256": F.sha2(F.col(c).cast("binary"), 256) for c in ("ids", "decoded")}
     return found.select("doc_id", "n_tokens", *[column.alias(name) for name, column in digests.items()])
+
+
+def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a tenth of them is held out from training."""
+    use_checkpoints(spark)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return language_model.score_texts(table(spark, folder, "documents"), held_out)
