@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.llm import graded_quality, language_model, packing, quality_rules, similar_texts, toxicity, url_filter, word_bpe
+from jamcast.llm import fingerprints, graded_quality, language_model, packing, quality_rules, similar_texts, toxicity, url_filter, word_bpe
 from jamcast.llm import training_order as order
 from jamcast.session import run_folder, use_checkpoints
 
@@ -78,3 +78,8 @@ def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
     use_checkpoints(spark)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return language_model.score_texts(table(spark, folder, "documents"), held_out)
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, of an edited version, and their likeness."""
+    return fingerprints.fingerprint_neighbours(table(spark, folder, "documents"))

@@ -18,6 +18,10 @@ from pyspark.sql.types import StructField, StructType
 
 ASCII_SPACE = b" \t\n\r\x0b\x0c"
 CONTINUATION = bytes(range(0x80, 0xC0))
+#: For ``bytes.translate``: A-Z become small, ASCII punctuation but the apostrophe becomes a space.
+FOLD_CASE = bytes(
+    c + 32 if 0x41 <= c <= 0x5A else c if c >= 0x80 or chr(c).isalnum() or c == 0x27 else 0x20 for c in range(256)
+)
 
 
 def in_slices(batch: pa.RecordBatch, text: str, budget: int = 8 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.llm.linear import Examples, Logistic, buckets, fit_logistic, sigmoid
-from jamcast.llm.texts import map_texts
+from jamcast.llm.texts import FOLD_CASE, map_texts
 from jamcast.llm.training_rows import labelled_sample
 
 #: Words that tell which kind of abuse a document marked as toxic holds.
@@ -24,9 +24,6 @@ SEED_TERMS = {
     "insult": ["idiot", "moron", "loser", "clown", "stupid"],
     "contempt": ["scum", "trash", "worthless", "pathetic", "disgusting"],
 }
-FOLD_CASE = bytes(
-    c + 32 if 0x41 <= c <= 0x5A else c if c >= 0x80 or chr(c).isalnum() or c == 0x27 else 0x20 for c in range(256)
-)
 PREFIXES = range(4, 8)
 TRAINING_ROWS = 20_000
 PENALTY = 0.1
