@@ -16,9 +16,9 @@ BAD_KEY = "bad_key"
 BAD_FIELD = "bad_field"
 BAD_VALUE = "bad_value"
 
-_KEY = r"^([0-9]{8})_(.+)$"
-_FIELD = r"^([0-9]{2})([0-9]{2})$"
-_VALUE = r"^([0-9]+)_([0-9]+)$"
+_KEY = r"(?s)\A([0-9]{8})_(.+)\z"
+_FIELD = r"\A([0-9]{2})([0-9]{2})\z"
+_VALUE = r"\A([0-9]+)_([0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,8 +55,8 @@ def parse_keyed(key: Column | str, field: Column | str, value: Column | str) ->
     # try_to_date is lenient about some out-of-range parts; a round trip
     # through the pattern keeps only exact calendar dates.
     good_day = day.isNotNull() & (F.date_format(day, "yyyyMMdd") == day_text)
-    hh = F.regexp_extract(f, _FIELD, 1).cast("int")
-    mm = F.regexp_extract(f, _FIELD, 2).cast("int")
+    hh = F.regexp_extract(f, _FIELD, 1).try_cast("int")
+    mm = F.regexp_extract(f, _FIELD, 2).try_cast("int")
     good_field = f.rlike(_FIELD) & (hh < 24) & (mm < 60)
     sum_text = F.regexp_extract(v, _VALUE, 1)
     count_text = F.regexp_extract(v, _VALUE, 2)

@@ -46,19 +46,35 @@ MESSAGE_SCHEMA = f"monitor_id VARIANT, speed STRING, {_CORRUPT} STRING"
 TYPED_SCHEMA = f"monitor_id VARIANT, speed VARIANT, {_CORRUPT} STRING"
 
 # Text after the closing brace of the object may only be JSON white space.
-_OBJECT_END = r"\}[ \t\n\r]*$"
-_DIGITS = r"^[0-9]{1,10}$"
+_OBJECT_END = r"\}[ \t\n\r]*\z"
+_ONE_BRACE = r"\A[^}]*\}[ \t\n\r]*\z"
+_DIGITS = r"\A[0-9]{1,10}\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_one_value(value: Column) -> Column:
+    """Whether nothing follows the first JSON value of the text.
+
+    The JSON reader stops after one value.  With a single closing brace, at the
+    end, that is all there is.  Other texts must also parse as the only element
+    of an array and as the member of an object: what breaks out of one of these
+    is an error in the other.
+    """
+    element = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "ARRAY<VARIANT>", JSON_OPTIONS)
+    member = F.from_json(F.concat(F.lit('{"m":'), value, F.lit("}")), f"m VARIANT, {_CORRUPT} STRING", JSON_OPTIONS)
+    alone = (F.size(element) == 1) & member[_CORRUPT].isNull() & member["m"].isNotNull()
+    return F.when(value.rlike(_ONE_BRACE), F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
+
+
 def _is_object(value: Column, parsed: Column) -> Column:
     return (
         parsed.isNotNull()
         & parsed[_CORRUPT].isNull()
         & F.coalesce(value.rlike(_OBJECT_END), F.lit(False))
+        & _is_one_value(value)
     )
 
 
@@ -115,7 +131,7 @@ def decode_fields(parsed: Column, typed: Column, value: Column | str) -> Column:
 def speed_value(speed_text: Column | str) -> Column:
     """The integer speed when the text is 1-10 ASCII digits within range."""
     t = _col(speed_text)
-    n = F.when(t.rlike(_DIGITS), t.cast("bigint"))
+    n = F.when(t.rlike(_DIGITS), t.try_cast("bigint"))
     return F.when(n <= F.lit(MAX_SPEED), n.cast("int"))
 
 

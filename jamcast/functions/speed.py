@@ -30,7 +30,3 @@ def speed_class(mean: Column | str, width: int = CLASS_WIDTH, classes: int = NUM
 def is_clear(cls: Column | str, clear_above: int = CLEAR_ABOVE) -> Column:
     """True when the class is above ``clear_above``."""
     return _col(cls) > F.lit(clear_above)
-
-
-def verdict_text(cls: Column | str, clear_above: int = CLEAR_ABOVE) -> Column:
-    return F.when(is_clear(cls, clear_above), F.lit("clear")).otherwise(F.lit("not clear"))

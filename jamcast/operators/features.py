@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.speed import mean_speed, speed_class
 from jamcast.functions.time import MINUTE_US
-from jamcast.operators.sizing import small_side
 
 LAGS = 3
 TRAIN_FILL = -1.0
@@ -42,7 +41,7 @@ def targets(relations: DataFrame) -> DataFrame:
 
 def neighbor_series(totals: DataFrame, relations: DataFrame) -> DataFrame:
     """Each list entry paired with every stored minute of its monitor."""
-    entries = small_side(relations.select("target_id", "position", "monitor_id").distinct())
+    entries = relations.select("target_id", "position", "monitor_id").distinct()
     return totals.join(entries, "monitor_id").select(
         "target_id",
         "position",
@@ -58,7 +57,7 @@ def next_minute_labels(totals: DataFrame, relations: DataFrame) -> DataFrame:
     The label is read from the target's own totals, whether or not the
     target appears in its own list.
     """
-    tg = small_side(targets(relations).withColumnRenamed("target_id", "monitor_id"))
+    tg = targets(relations).withColumnRenamed("target_id", "monitor_id")
     mean = mean_speed("speed_sum", "vehicle_count")
     return totals.join(tg, "monitor_id", "left_semi").select(
         F.col("monitor_id").alias("target_id"),
@@ -86,7 +85,7 @@ def lag_features(
     means (a cell's key holds at most one total, so no key is hot); one
     aggregation per anchor places each value in its slot.
     """
-    entries = small_side(relation_entries(relations))
+    entries = relation_entries(relations)
     cells = (
         anchors.join(entries, "target_id")
         .select(
@@ -113,7 +112,7 @@ def lag_features(
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "mean"))).alias("by_slot"))
         .withColumnRenamed("anchor", "bucket")
     )
-    sizes = small_side(relation_entries(relations).select("target_id", "n_positions").distinct())
+    sizes = relation_entries(relations).select("target_id", "n_positions").distinct()
     width = F.coalesce(F.col("n_positions"), F.lit(0)) * F.lit(lags)
     slots = F.sequence(F.lit(0), width - 1)
     vector = F.when(

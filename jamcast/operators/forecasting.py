@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from jamcast.functions.models import argmax_class, margins, shape_ok
 from jamcast.functions.requests import parse_minute_text
 from jamcast.functions.speed import is_clear
+from jamcast.functions.time import utc_day, utc_minute_of_day
 from jamcast.operators.features import FORECAST_FILL, LAGS, lag_features, relation_entries, targets
 from jamcast.operators.models import current_models
-from jamcast.operators.sizing import for_every, small_side
+from jamcast.operators.pairing import for_every
 
 OK = "ok"
 BAD_REQUEST = "bad_request"
@@ -27,7 +28,7 @@ def parse_requests(requests: DataFrame, relations: DataFrame) -> DataFrame:
     target that is not in the graph gives ``unknown_target``; an unreadable
     minute gives ``bad_request`` (with the request's own target, maybe null).
     """
-    tg = small_side(targets(relations).withColumn("_known", F.lit(True)))
+    tg = targets(relations).withColumn("_known", F.lit(True))
     parsed = requests.select(
         "request_id", "submitted_at", "target_id", parse_minute_text("minute_text").alias("bucket")
     )
@@ -71,7 +72,7 @@ def model_table(versions: DataFrame, relations: DataFrame, lags: int = LAGS) ->
 def predict(features: DataFrame, models: DataFrame) -> DataFrame:
     """Adds ``predicted_class``, ``is_clear`` and ``version`` from usable
     models; rows whose target has no usable model get nulls."""
-    m = small_side(models.where("usable").select("target_id", "version", "weights", "intercepts"))
+    m = models.where("usable").select("target_id", "version", "weights", "intercepts")
     cls = argmax_class(margins("weights", "features", "intercepts"))
     return (
         features.join(m, "target_id", "left")
@@ -98,7 +99,7 @@ def forecast(
     anchors = ok.select("target_id", "bucket").distinct()
     feats = lag_features(anchors, totals, relations, fill=fill).select("target_id", "bucket", "features")
     models = model_table(versions, relations)
-    status_models = small_side(models.select("target_id", "usable"))
+    status_models = models.select("target_id", "usable")
     scored = predict(feats, models)
     answered = (
         requests.join(status_models, "target_id", "left")
@@ -137,13 +138,20 @@ def latest_per_minute(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _utc_text(bucket: str):
+    minute = utc_minute_of_day(bucket)
+    return F.format_string(
+        "%s %02d:%02d", utc_day(bucket).cast("string"), (minute / 60).cast("int"), F.pmod(minute, F.lit(60)).cast("int")
+    )
+
+
 def report_lines(forecasts: DataFrame) -> DataFrame:
     """Human-readable report lines: target, minute, class and verdict."""
     return forecasts.where(F.col("status") == OK).select(
         F.format_string(
             "%s %s class %d %s",
             F.col("target_id"),
-            F.date_format("bucket", "yyyy-MM-dd HH:mm"),
+            _utc_text("bucket"),
             F.col("predicted_class"),
             F.when(F.col("is_clear"), F.lit("clear")).otherwise(F.lit("not clear")),
         ).alias("line")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.speed import mean_speed
 from jamcast.functions.time import MINUTE_US, add_minutes, minutes_between
-from jamcast.operators.sizing import small_side
 
 
 def relations_audit(relations: DataFrame, reporting_ids: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def relations_audit(relations: DataFrame, reporting_ids: DataFrame) -> DataFrame
     )
     listed = distinct_rows.select("target_id", "monitor_id").distinct()
     silent = (
-        listed.join(F.broadcast(reporting_ids.withColumn("_reports", F.lit(True))), "monitor_id", "left")
+        listed.join(reporting_ids.withColumn("_reports", F.lit(True)), "monitor_id", "left")
         .groupBy("target_id")
         .agg(F.count(F.when(F.col("_reports").isNull(), True)).alias("silent"))
     )
@@ -66,13 +65,13 @@ def congested_clusters(classes: DataFrame, relations: DataFrame, checkpoint_ever
     Connected components by minimum-label propagation: every congested
     monitor starts with its own id as label and repeatedly takes the smallest
     label among its congested neighbours of the same minute, until no label
-    changes.  Each round is one join with the (broadcast) edge list and one
+    changes.  Each round is one join with the edge list and one
     aggregation keyed by ``(bucket, monitor)``; the number of rounds is
     bounded by the longest path in the graph.  Lineage is cut with reliable
     checkpoints so long chains stay cheap to plan and survive lost executors.
     """
-    nodes = classes.where(~F.col("is_clear")).select("bucket", "monitor_id").distinct()
-    edges = small_side(undirected_edges(relations))
+    nodes = classes.where(~F.col("is_clear")).select("bucket", "monitor_id").distinct().checkpoint()
+    edges = undirected_edges(relations)
     labels = nodes.withColumn("label", F.col("monitor_id"))
     rounds = 0
     while True:
@@ -113,7 +112,7 @@ def neighbor_lag_correlation(totals: DataFrame, relations: DataFrame) -> DataFra
     """Pearson correlation between a target's mean at ``t`` and each listed
     monitor's mean at ``t - 1``, per list entry."""
     means = totals.select("monitor_id", "bucket", mean_speed("speed_sum", "vehicle_count").alias("mean"))
-    entries = small_side(relations.select("target_id", "position", "monitor_id").distinct())
+    entries = relations.select("target_id", "position", "monitor_id").distinct()
     target_side = means.select(
         F.col("monitor_id").alias("target_id"), F.col("bucket").alias("t"), F.col("mean").alias("y")
     )
@@ -168,7 +167,7 @@ def jam_travel_time(episodes: DataFrame, relations: DataFrame, horizon_minutes:
     horizon, and the mean, smallest and largest delay in minutes.
     """
     bucket_minutes = 60
-    pairs = small_side(upstream_pairs(relations))
+    pairs = upstream_pairs(relations)
     starts = episodes.select("monitor_id", "start_bucket")
     minute = (F.unix_micros("start_bucket") / F.lit(MINUTE_US)).cast("bigint")
     down = (

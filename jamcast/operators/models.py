@@ -9,18 +9,20 @@ expressions over all groups at once.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jamcast.functions.models import argmax_class, margins, shape_ok
+from jamcast.functions.models import argmax_class, margins
 from jamcast.functions.time import utc_timestamp
-from jamcast.operators.features import relation_entries
-from jamcast.operators.sizing import small_side
+from jamcast.session import use_checkpoints
+
+log = logging.getLogger(__name__)
 
 NUM_CLASSES = 7
 MIN_ACCURACY = 0.7
@@ -56,15 +58,6 @@ def current_models(versions: DataFrame) -> DataFrame:
     )
 
 
-def usable_models(versions: DataFrame, relations: DataFrame, classes: int = NUM_CLASSES) -> DataFrame:
-    """Current models whose shape fits the target's list: ``classes`` rows of
-    ``3 x N`` weights and intercepts null or ``classes`` values."""
-    sizes = relation_entries(relations).select("target_id", "n_positions").distinct()
-    cur = current_models(versions).join(sizes, "target_id", "left")
-    n_features = F.coalesce(F.col("n_positions"), F.lit(0)) * F.lit(3)
-    return cur.where(shape_ok("weights", "intercepts", n_features, classes)).drop("n_positions")
-
-
 # --- scoring --------------------------------------------------------------------
 
 
@@ -75,7 +68,7 @@ def score(samples: DataFrame, models: DataFrame) -> DataFrame:
     The model table holds one row per target, so it is broadcast once its
     size is checked; the margins are array expressions in generated code.
     """
-    m = small_side(models.select("target_id", "version", "weights", "intercepts"))
+    m = models.select("target_id", "version", "weights", "intercepts")
     return (
         samples.join(m, "target_id")
         .withColumn("predicted_class", argmax_class(margins("weights", "features", "intercepts")))
@@ -133,7 +126,7 @@ def fit_models(
     fit_intercept: bool = False,
     max_iter: int = 100,
     tol: float = 1e-6,
-    concurrency: int | None = None,
+    concurrency: int = 16,
 ) -> DataFrame:
     """Fit one multinomial logistic regression per group with Spark ML.
 
@@ -163,15 +156,18 @@ def fit_models(
     )
 
     def fit(key):
+        """The group's model, or none if its fit fails: the others go on."""
         cond = F.lit(True)
         for name, value in zip(group, key):
             cond = cond & (F.col(name) == F.lit(value))
-        weights, intercepts = _fit_one(rows.where(cond).coalesce(1), classes, fit_intercept, max_iter, tol)
-        return (*key, weights, intercepts)
-
-    workers = concurrency or max(4, 2 * spark.sparkContext.defaultParallelism)
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(keys) or 1))) as pool:
-        out = list(pool.map(fit, keys))
+        try:
+            return (*key, *_fit_one(rows.where(cond).coalesce(1), classes, fit_intercept, max_iter, tol))
+        except Exception:
+            log.exception("no model for %s", dict(zip(group, key, strict=True)))
+            return None
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        out = [model for model in pool.map(fit, keys) if model]
     rows.unpersist()
     return spark.createDataFrame(out, schema)
 
@@ -207,7 +203,7 @@ def train_and_evaluate(
         F.count(F.when(F.col("is_train"), True)).alias("n_train"),
         F.count(F.when(~F.col("is_train"), True)).alias("n_test"),
     )
-    test = split.where(~F.col("is_train")).join(F.broadcast(fitted), group)
+    test = split.where(~F.col("is_train")).join(fitted, group)
     scored = test.withColumn("predicted_class", argmax_class(margins("weights", "features", "intercepts")))
     acc = accuracy(scored, group).select(*group, "accuracy")
     metrics = (
@@ -222,9 +218,10 @@ def train_and_evaluate(
             "accuracy",
         )
     )
+    use_checkpoints(metrics.sparkSession)
     metrics = metrics.withColumn(
         "accuracy", F.when((F.col("n_train") > 0) & (F.col("n_test") > 0), F.col("accuracy"))
-    ).withColumn("status", model_status(F.col("n_train"), F.col("n_test"), F.col("accuracy"), min_accuracy))
+    ).withColumn("status", model_status(F.col("n_train"), F.col("n_test"), F.col("accuracy"), min_accuracy)).checkpoint()
     split.unpersist()
     return metrics, fitted
 
@@ -247,7 +244,3 @@ def published_coefficients(metrics: DataFrame, fitted: DataFrame, version: str,
             "intercepts",
         )
     )
-
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -115,7 +115,7 @@ def unlisted_monitors(readings: DataFrame, relations: DataFrame) -> DataFrame:
     return (
         readings.groupBy("monitor_id")
         .agg(F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        .join(F.broadcast(listed), "monitor_id", "left_anti")
+        .join(listed, "monitor_id", "left_anti")
     )
 
 

@@ -3,6 +3,8 @@ forecasts, backtests and the end-to-end train-then-forecast run."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,15 +46,20 @@ def _store_forecasts(spark: SparkSession, answers: DataFrame, root: str) -> None
     """Upsert answered requests into the forecasts table in submission order
     and write the report lines beside it."""
     latest = fc.latest_per_minute(answers)
-    store.upsert_forecasts(latest, f"{root}/forecasts", write_id=1)
+    store.upsert_forecasts(latest, f"{root}/forecasts", write_id=time.time_ns())
     fc.report_lines(answers).write.mode("overwrite").text(f"{root}/report")
 
 
-def forecast_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_congestion(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Answer every forecast request with the current published models, store
-    the forecasts table and the report lines, and return the answers."""
-    answers = _answer(spark, data_dir, stored_totals(spark, data_dir), tables.model_versions(spark, data_dir)).persist()
-    _store_forecasts(spark, answers, store.run_table(spark, "forecast"))
+    the forecasts table and the report lines, and return the answers.
+
+    With the ``root`` of a training run, the models are those registered there
+    and the forecasts table is kept there from run to run.
+    """
+    versions = store.read_registry(spark, root) if root else tables.model_versions(spark, data_dir)
+    answers = _answer(spark, data_dir, stored_totals(spark, data_dir), versions).persist()
+    _store_forecasts(spark, answers, root or store.run_table(spark, "forecast"))
     return answers.select(*ANSWER_COLUMNS)
 
 

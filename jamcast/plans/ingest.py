@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.functions.time import HOUR_US, utc_day
+from jamcast.functions.time import HOUR_US, utc_day, utc_timestamp
 from jamcast.operators import readings as rd
 from jamcast.operators import totals as tt
 from jamcast.sources import store, tables
@@ -15,21 +17,33 @@ def records(spark: SparkSession, data_dir: str, keep_value: str = "rejects") ->
     return rd.classify_records(tables.speed_messages(spark, data_dir), keep_value=keep_value)
 
 
-def live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tt.speed_totals(rd.valid_readings(records(spark, data_dir, keep_value="none")))
+def within(rows: DataFrame, column: str, span: tuple | None) -> DataFrame:
+    """Rows whose time lies in ``span``, from its first to before its second time."""
+    if span is None:
+        return rows
+    since, until = map(utc_timestamp, span)
+    return rows.where((F.col(column) >= since) & (F.col(column) < until))
+
+
+def live_totals(spark: SparkSession, data_dir: str, span: tuple | None = None) -> DataFrame:
+    """Minute totals of the topic, of whole minutes in ``span`` if given.
+
+    Copies of a record share its time, so the span filters the scan."""
+    raw = within(tables.speed_messages(spark, data_dir), "ts", span)
+    return tt.speed_totals(rd.valid_readings(rd.classify_records(raw, keep_value="none")))
 
 
 def legacy_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return tt.import_legacy(tables.legacy_totals(spark, data_dir))
 
 
-def merged_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_totals(spark: SparkSession, data_dir: str, span: tuple | None = None) -> DataFrame:
     """Legacy import overlaid by live ingest, as a plan (not materialised)."""
-    return tt.merge_totals(legacy_import(spark, data_dir), live_totals(spark, data_dir))
+    return tt.merge_totals(within(legacy_import(spark, data_dir), "bucket", span), live_totals(spark, data_dir, span))
 
 
-def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored minute totals, materialised once per job.
+def stored_totals(spark: SparkSession, data_dir: str, span: tuple | None = None) -> DataFrame:
+    """The stored minute totals, of ``span`` if given, materialised once per job.
 
     Jobs that read the totals several times (labels, feature cells, actual
     classes) read this table instead of re-parsing the topic for each use.
@@ -38,7 +52,7 @@ def stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     re-running ingest.
     """
     path = store.run_table(spark, "stored_totals")
-    store.write_table(merged_totals(spark, data_dir), path, ["day"])
+    store.write_table(merged_totals(spark, data_dir, span), path, ["day"])
     return store.read_table(spark, path, store.TOTALS_SCHEMA.replace(", write_id BIGINT", ""))
 
 
@@ -125,7 +139,8 @@ def monitor_day_totals(
     monitor_ids=("0003", "0004", "0005", "0006", "0007"),
 ) -> DataFrame:
     """All stored minute totals of the given days for the given monitors."""
-    return tt.scan_totals(merged_totals(spark, data_dir), list(days), list(monitor_ids)).select(*tt.TOTALS_COLUMNS)
+    span = min(days), str(datetime.date.fromisoformat(max(days)) + datetime.timedelta(days=1))
+    return tt.scan_totals(merged_totals(spark, data_dir, span), list(days), list(monitor_ids)).select(*tt.TOTALS_COLUMNS)
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:

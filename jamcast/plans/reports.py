@@ -33,8 +33,7 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def producer_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical ``(ts, value)`` sent as several distinct records."""
-    raw = tables.speed_messages(spark, data_dir).dropDuplicates(rd.RECORD_KEY)
-    return ql.producer_resends(raw)
+    return ql.producer_resends(tables.speed_messages(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

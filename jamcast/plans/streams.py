@@ -15,11 +15,14 @@ from jamcast.sources.topic import read_topic_stream
 from jamcast.streaming import forecasts as sf
 from jamcast.streaming import ingest as si
 
-TOPIC_FILE = "speed_messages.parquet"
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic_stream(spark, data_dir, file_glob=TOPIC_FILE)
+    """The topic's files as a stream, whether it is one file or a folder of part files.
+
+    A stream takes a single file only as a pattern, which this one is.
+    """
+    return read_topic_stream(spark, f"{data_dir.rstrip('/')}/speed_messages.parque[t]")
 
 
 def _finish(*queries) -> None:

@@ -34,10 +34,19 @@ def next_minute_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.next_minute_labels(stored_totals(spark, data_dir), _relations(spark, data_dir))
 
 
+def recent_totals(spark: SparkSession, data_dir: str, as_of: str = AS_OF, lookback: int = LOOKBACK) -> DataFrame:
+    """The stored totals of the ``lookback`` minutes before ``as_of`` and of its own
+    minute; nothing else is read from the topic."""
+    last = datetime.datetime.fromisoformat(as_of)
+    return stored_totals(
+        spark, data_dir, (last - datetime.timedelta(minutes=lookback), last + datetime.timedelta(minutes=1))
+    )
+
+
 def build_training_samples(spark: SparkSession, data_dir: str, as_of: str = AS_OF, lookback: int = LOOKBACK) -> DataFrame:
     """Training samples of the last ``lookback`` minutes before ``as_of``."""
     return ft.training_samples(
-        stored_totals(spark, data_dir), _relations(spark, data_dir), as_of=utc_timestamp(as_of), lookback=lookback
+        recent_totals(spark, data_dir, as_of, lookback), _relations(spark, data_dir), as_of=utc_timestamp(as_of), lookback=lookback
     )
 
 
@@ -223,17 +232,21 @@ def train_targets(
     return metrics.select("target_id", "n_train", "n_test", "accuracy", "status", "version")
 
 
-def train_speed_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and gate the per-target models on the last hour of stored totals."""
-    root = store.run_table(spark, "training")
-    return train_targets(spark, stored_totals(spark, data_dir), _relations(spark, data_dir), root)
+def train_speed_models(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Train and gate the per-target models on the last hour of stored totals.
+
+    With the same ``root`` in each run, a run replaces the accuracy log of the
+    one before, and forecasts can use the models from the registry there.
+    """
+    root = root or store.run_table(spark, "training")
+    return train_targets(spark, recent_totals(spark, data_dir), _relations(spark, data_dir), root)
 
 
 def train_speed_models_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`train_speed_models`, with one fitted intercept per class."""
     root = store.run_table(spark, "training_intercept")
     return train_targets(
-        spark, stored_totals(spark, data_dir), _relations(spark, data_dir), root, fit_intercept=True
+        spark, recent_totals(spark, data_dir), _relations(spark, data_dir), root, fit_intercept=True
     )
 
 
@@ -247,7 +260,7 @@ def rolling_retrain(
     ``last`` and record held-out accuracy and the gate per hour.
 
     All hours are trained together: the samples of each ``as_of`` form their
-    own groups, and one fit estimates every ``(as_of, target)`` model.  The
+    own groups, each with a fit of its own.  The
     accuracy log is appended per hour and published models are registered in
     hour order.
     """

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamcast.session import run_folder
+from jamcast.sources.tables import SCHEMAS
 
 TOTALS_KEY = ["monitor_id", "bucket"]
 FORECAST_KEY = ["target_id", "bucket"]
@@ -155,6 +156,11 @@ def register_models(entries: DataFrame, path: str) -> None:
     entries.select("target_id", "version", "trained_at", "path", "weights", "intercepts").write.mode("append").parquet(path)
 
 
+def read_registry(spark: SparkSession, root: str) -> DataFrame:
+    """All models registered by training runs below ``root``."""
+    return spark.read.schema(SCHEMAS["model_versions"]).parquet(f"{root}/registry")
+
+
 def write_accuracy_log(metrics: DataFrame, path: str, mode: str = "overwrite") -> None:
     """The per-target accuracy log of a training run; each run replaces it."""
     metrics.write.mode(mode).parquet(path)

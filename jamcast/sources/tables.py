@@ -35,23 +35,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than cores.
-
-    A large input arrives as many files and row groups and is already split
-    that way, so this only acts on small inputs stored as a single block,
-    where parsing in one task would leave the other cores idle.  Hashing on
-    ``keys`` (the record id of the topic) lets the later de-duplication by
-    record id reuse this exchange instead of adding another.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
 def speed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "speed_messages"), "topic_partition", "msg_offset")
+    return read_table(spark, folder, "speed_messages")
 
 
 def legacy_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading the speed topic as a batch or a stream.
+"""Reading the speed topic as a stream.
 
 The jobs see the topic as rows of ``topic_partition, msg_offset, msg_key, ts,
 value``.  From Kafka those come from the connector's ``partition, offset,
@@ -32,28 +32,15 @@ def read_topic_stream(
     path: str | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """The topic as a streaming DataFrame with a declared schema.
 
     ``fmt="kafka"`` subscribes with the given ``options`` (brokers, topic,
     starting offsets); otherwise files of ``fmt`` under ``path`` are read in
-    arrival order, optionally only those matching ``file_glob``.
+    arrival order.  Rows without a time get the time at which they are read.
     """
     opts = dict(options or {})
     if fmt == "kafka":
         return _from_kafka(spark.readStream.format("kafka").options(**opts).load())
-    reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt).options(**opts)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.load(path)
-
-
-def read_topic_batch(
-    spark: SparkSession, path: str | None = None, fmt: str = "parquet", options: dict | None = None
-) -> DataFrame:
-    """The topic as a batch DataFrame (Kafka offsets ranges or files)."""
-    opts = dict(options or {})
-    if fmt == "kafka":
-        return _from_kafka(spark.read.format("kafka").options(**opts).load())
-    return spark.read.schema(TOPIC_SCHEMA).format(fmt).options(**opts).load(path)
+    rows = spark.readStream.schema(TOPIC_SCHEMA).format(fmt).options(**opts).load(path)
+    return rows.withColumn("ts", F.coalesce("ts", F.current_timestamp()))

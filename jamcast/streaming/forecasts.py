@@ -17,7 +17,7 @@ from jamcast.functions.time import MINUTE_US
 from jamcast.operators import features as ft
 from jamcast.operators import forecasting as fc
 from jamcast.operators import totals as tt
-from jamcast.operators.sizing import for_every
+from jamcast.operators.pairing import for_every
 from jamcast.sources import store
 from jamcast.streaming.ingest import run, stream_records, stream_totals
 

@@ -74,12 +74,16 @@ def run(query_df: DataFrame, sink, checkpoint: str, trigger: dict | None = None,
 
 def start_minute_totals(raw: DataFrame, root: str, trigger: dict | None = None):
     """Start streaming ingest into ``<root>/totals``; rejects go to
-    ``<root>/quarantine`` from a companion query.  Returns both queries."""
+    ``<root>/quarantine`` from a companion query.  Returns both queries.
+
+    Rejects are kept however late they arrive, so that query has no watermark
+    and no state; readers of the quarantine leave out copies.
+    """
     records = stream_records(raw)
     totals_q = run(
         stream_totals(records), _upsert_batches(f"{root}/totals", ["day"]), f"{root}/_checkpoints/totals", trigger
     )
-    rejects = records.where(F.col("reason").isNotNull()).select("topic_partition", "msg_offset", "ts", "value", "reason")
+    rejects = rd.parse_records(raw, keep_value="rejects").where(F.col("reason").isNotNull()).select("topic_partition", "msg_offset", "ts", "value", "reason")
     quarantine_q = run(
         rejects, _upsert_batches(f"{root}/quarantine", ["reason"]), f"{root}/_checkpoints/quarantine", trigger, "append"
     )

@@ -2,6 +2,8 @@
 
 import pytest
 
+from jamcast.functions.keyed import parse_keyed
+from jamcast.functions.messages import parse_message, reject_reason
 from jamcast.operators import readings as rd
 from tests.helpers import topic_rows
 
@@ -119,3 +121,29 @@ def test_canonical_messages_round_trip(spark):
     )
     back = {(r["monitor_id"], r["speed"]) for r in rd.readings(republished).collect()}
     assert back == {("0005", 7), (" 12 ", 1234)}
+
+
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [
+        ('{"monitor_id":"5","speed":"045"}', None),
+        ('{"monitor_id":"5","speed":"045","n":{"a":"}"}}\n', None),
+        ('{"monitor_id":"5","speed":45,"note":"} {"}', None),
+        ('{"monitor_id":"5","speed":"045"}{"x":1}', "not_json"),
+        ('{"monitor_id":"5","speed":"045"} junk}', "not_json"),
+        ('{"monitor_id":"5","speed":45},{"x":1}', "not_json"),
+        ('{"monitor_id":"5","speed":45}],[{"x":1}', "not_json"),
+        ('{"monitor_id":"5","speed":45},"m":{"x":1}', "not_json"),
+        ('{"monitor_id":"5","speed":"045\\n"}', "bad_speed"),
+    ],
+)
+def test_the_whole_text_is_one_object(spark, text, reason):
+    rows = spark.createDataFrame([(text,)], "value string")
+    assert rows.select(reject_reason(parse_message("value"))).first()[0] == reason
+
+
+def test_keyed_rows_are_read_to_their_last_character(spark):
+    rows = [("20260302_ab\n", "0930", "1_2"), ("20260302_a\nb", "0930", "1_2"), ("20260302_a", "0930\n", "1_2")]
+    rows = spark.createDataFrame([*rows, ("20260302_a", "0930", "40_1\n")], "k string, f string, v string")
+    found = [(r[0]["reason"], r[0]["monitor_id"]) for r in rows.select(parse_keyed("k", "f", "v")).collect()]
+    assert found == [(None, "ab\n"), (None, "a\nb"), ("bad_field", None), ("bad_value", None)]

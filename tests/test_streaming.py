@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 
 from jamcast.operators import readings as rd
 from jamcast.operators import totals as tt
+from jamcast.plans.streams import topic_stream
+from jamcast.sources import store
 from jamcast.sources.topic import read_topic_stream
 from jamcast.streaming import ingest as si
 from tests.helpers import t
@@ -88,3 +90,28 @@ def test_reading_behind_the_watermark_is_left_out(spark, scratch):
         q.awaitTermination()
     rows = si.minute_totals_view(spark, out).collect()
     assert [(r["bucket"].minute, r["speed_sum"]) for r in rows] == [(10, 60)]
+
+
+def test_late_rejects_reach_quarantine(spark, scratch):
+    late = [
+        [(0, 0, "2026-03-02 10:10:00", msg("0005", 40))],
+        [(0, 1, "2026-03-02 10:10:30", "broken"), (0, 1, "2026-03-02 10:10:30", "broken")],
+        [(0, 2, "2026-03-02 10:05:00", "broken")],
+    ]
+    write_topic_files(f"{scratch}/topic", late)
+    rows = read_topic_stream(spark, f"{scratch}/topic", options={"maxFilesPerTrigger": "1"})
+    for q in si.start_minute_totals(rows, f"{scratch}/out"):
+        q.awaitTermination()
+    assert sorted(r["msg_offset"] for r in store.read_quarantine(spark, f"{scratch}/out/quarantine").collect()) == [1, 2]
+
+
+def test_topic_of_one_file_or_many(spark, scratch):
+    write_topic_files(f"{scratch}/many/speed_messages.parquet", BATCHES)
+    write_topic_files(f"{scratch}/one", [[row for batch in BATCHES for row in batch]])
+    os.rename(f"{scratch}/one/part-000.parquet", f"{scratch}/one/speed_messages.parquet")
+    totals = []
+    for folder in ("one", "many"):
+        for q in si.start_minute_totals(topic_stream(spark, f"{scratch}/{folder}"), f"{scratch}/{folder}-out"):
+            q.awaitTermination()
+        totals.append(sorted(map(tuple, si.minute_totals_view(spark, f"{scratch}/{folder}-out").collect())))
+    assert totals[0] == totals[1] == batch_totals(spark, f"{scratch}/many/speed_messages.parquet")
