@@ -43,45 +43,41 @@ def merged(symbols: list[int], pairs: dict[int, tuple[int, int]]) -> list[int]:
     """The symbols after all merges.  ``pairs`` maps left << 32 | right to the rank
     and the resulting symbol."""
     n = len(symbols)
-    if n < 2:
-        return symbols
+    find = pairs.get
     size = 1 << (n - 1).bit_length()
-    after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
     tree = [NEVER] * (2 * size)  # a leaf: the pair's rank, then its place, so that the least is also leftmost
     for i in range(n - 1):
-        if found := pairs.get(symbols[i] << 32 | symbols[i + 1]):
+        if found := find(symbols[i] << 32 | symbols[i + 1]):
             tree[size + i] = found[0] << 32 | i
     for k in range(size - 1, 0, -1):
-        tree[k] = min(tree[2 * k], tree[2 * k + 1])
-
-    def put(place: int, value: int) -> None:
-        k = size + place
-        tree[k] = value
-        while k > 1:
-            other = tree[k ^ 1]
-            k >>= 1
-            least = value if value < other else other
-            if tree[k] == least:
-                break
-            tree[k] = value = least
-
-    def rank(i: int) -> int:
-        j = after[i]
-        found = pairs.get(symbols[i] << 32 | symbols[j]) if j < n else None
-        return found[0] << 32 | i if found else NEVER
-
+        a, b = tree[2 * k], tree[2 * k + 1]
+        tree[k] = a if a < b else b
+    after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
     while tree[1] != NEVER:
         i = tree[1] & 0xFFFFFFFF
         j = after[i]
         symbols[i] = pairs[symbols[i] << 32 | symbols[j]][1]
         symbols[j] = -1
-        after[i] = after[j]
-        if after[j] < n:
-            before[after[j]] = i
-        put(j, NEVER)
-        put(i, rank(i))
-        if before[i] >= 0:
-            put(before[i], rank(before[i]))
+        after[i] = k = after[j]
+        if k < n:
+            before[k] = i
+        for place in (j, i, before[i]):  # the pairs that the merge ended or changed
+            if place < 0:
+                continue
+            value, k = NEVER, after[place]
+            if place != j and k < n and (found := find(symbols[place] << 32 | symbols[k])):
+                value = found[0] << 32 | place
+            k = size + place
+            if tree[k] == value:
+                continue
+            tree[k] = value
+            while k > 1:
+                other = tree[k ^ 1]
+                k >>= 1
+                value = value if value < other else other
+                if tree[k] == value:
+                    break
+                tree[k] = value
     return [s for s in symbols if s >= 0]
 
 
@@ -132,8 +128,8 @@ class WordBpe:
         """Ids and decoded text of a text without white space."""
         # One capital has two small forms; it always becomes the one used within words.
         small = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-        ids, tokens = zip(*[self.words[word] for word in WORD.findall(small)], strict=True)
-        return " ".join(ids), " ".join(tokens)
+        found = [self.words[word] for word in WORD.findall(small)]
+        return found[0] if len(found) == 1 else tuple(" ".join(part) for part in zip(*found, strict=True))
 
     def decode(self, ids: list[int]) -> str:
         """The ids' tokens with a space between them, special tokens included."""
