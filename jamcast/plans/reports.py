@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.functions.time import utc_day
+from jamcast.functions.time import utc_day, utc_hour_of_day, utc_timestamp
 from jamcast.operators import congestion as cg
 from jamcast.operators import graph as gr
 from jamcast.operators import quality as ql
 from jamcast.operators import readings as rd
 from jamcast.operators import totals as tt
-from jamcast.plans.ingest import legacy_import, live_totals, records, stored_totals
+from jamcast.plans.ingest import legacy_import, live_totals, merged_totals, records, stored_totals
 from jamcast.session import shared_root
 from jamcast.sources import tables
 
@@ -179,3 +179,17 @@ def legacy_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("_values") >= 2)
         .drop("_values")
     )
+
+
+def monitor_speed_trend(spark: SparkSession, data_dir: str, this_week: str = "2026-03-02") -> DataFrame:
+    """Per monitor and UTC hour of day, the mean speed from ``this_week`` on against that
+    of all time before; each vehicle weighs the same."""
+    now = F.col("bucket") >= utc_timestamp(this_week)
+    means = [F.sum(F.when(part, F.col("speed_sum"))) / F.sum(F.when(part, F.col("vehicle_count"))) for part in (now, ~now)]
+    trend = merged_totals(spark, data_dir).groupBy("monitor_id", utc_hour_of_day("bucket").cast("int").alias("hour_of_day"))
+    return trend.agg(means[0].alias("mean_speed"), means[1].alias("previous_mean_speed")).withColumns(
+        {
+            "ratio": F.try_divide("mean_speed", "previous_mean_speed"),
+            "is_slower": F.col("mean_speed") < F.col("previous_mean_speed"),
+        }
+    )

@@ -78,6 +78,15 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
     return latest(spark.read.schema(TOTALS_SCHEMA).parquet(path), TOTALS_KEY)
 
 
+def compact_totals(spark: SparkSession, path: str, into: str) -> None:
+    """Copies the current totals of the table at ``path`` to a new table with one write
+    for each day.  The write takes the number of the latest one, so replaying an
+    earlier write there brings no replaced total back."""
+    last = spark.read.schema(TOTALS_SCHEMA).parquet(path).agg(F.max("write_id")).first()[0]
+    current = read_totals(spark, path)
+    upsert_totals(current.repartition("day"), into, last or 0)
+
+
 # --- quarantine -----------------------------------------------------------
 
 def write_quarantine(rejects: DataFrame, path: str, write_id: int = 1) -> None:
