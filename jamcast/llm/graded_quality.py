@@ -69,10 +69,7 @@ def fit_grades(examples: Examples, grade: np.ndarray, n_grades: int, penalty: fl
     chosen = np.unique(
         np.concatenate([examples.screened(grade >= k, most, 4.0) for k in range(1, n_grades)])
     )
-    place = np.full(BUCKETS, -1)
-    place[chosen] = np.arange(len(chosen))
-    column = place[examples.column]
-    row, column = examples.row[column >= 0], column[column >= 0]
+    row, column = examples.only(chosen)
     k = len(chosen)
     low, high = grade - 1, grade  # the thresholds around a grade; none below the first and above the last
 

@@ -25,6 +25,14 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
+def rows_by_bucket(column: np.ndarray) -> np.ndarray:
+    """How often each bucket occurs, counted in slices, since counting copies its input."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for start in range(0, len(column), 1 << 20):
+        counts += np.bincount(column[start : start + (1 << 20)], minlength=BUCKETS)
+    return counts
+
+
 @dataclass
 class Examples:
     """Sparse 0/1 rows: entry i says that row ``row[i]`` has bucket ``column[i]``."""
@@ -37,7 +45,7 @@ class Examples:
     def of(cls, sizes: np.ndarray, column: np.ndarray, least_rows: int = 1) -> Examples:
         """Rows of the given sizes, whose buckets ``column`` holds one row after the
         other.  Buckets of fewer than ``least_rows`` rows are left out."""
-        common = (np.bincount(column, minlength=BUCKETS) >= least_rows)[column]
+        common = (rows_by_bucket(column) >= least_rows)[column]
         row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         return cls(row[common], column[common], len(sizes))
 
@@ -47,11 +55,18 @@ class Examples:
         held = chosen[self.row]
         return Examples(number[self.row[held]], self.column[held], int(chosen.sum()))
 
+    def only(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and place among the ``chosen`` buckets of every entry in one of them."""
+        place = np.full(BUCKETS, -1, np.int32)
+        place[chosen] = np.arange(len(chosen))
+        held = (place >= 0)[self.column]
+        return self.row[held], place[self.column[held]]
+
     def screened(self, positive: np.ndarray, most: int, least_z: float) -> np.ndarray:
         """Buckets whose share of rows differs most between the two classes."""
         positive = positive.astype(bool)
-        yes = np.bincount(self.column[positive[self.row]], minlength=BUCKETS)
-        both = np.bincount(self.column, minlength=BUCKETS)
+        yes = rows_by_bucket(self.column[positive[self.row]])
+        both = rows_by_bucket(self.column)
         n_yes, n = max(positive.sum(), 1), max(self.n, 2)
         rate = both / n
         spread = np.sqrt(np.maximum(rate * (1 - rate), 1e-9) * (1 / n_yes + 1 / max(n - n_yes, 1)))
@@ -118,10 +133,7 @@ def fit_logistic(
     label = label.astype(float)
     extra = np.zeros((examples.n, 0)) if extra is None else extra
     chosen = examples.screened(label, most, least_z)
-    place = np.full(BUCKETS, -1)
-    place[chosen] = np.arange(len(chosen))
-    column = place[examples.column]
-    row, column = examples.row[column >= 0], column[column >= 0]
+    row, column = examples.only(chosen)
     k, share = len(chosen), (label.sum() + 0.5) / (examples.n + 1)
 
     def loss(x: np.ndarray) -> tuple[float, np.ndarray]:

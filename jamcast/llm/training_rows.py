@@ -32,8 +32,12 @@ def labelled_sample(
     rows = documents.select(key, text).join(F.broadcast(sample), key)
     found = map_texts(rows, text, {"found": pa.binary()}, lambda: lambda data: (features(data).tobytes(),))
     found = found.toArrow().sort_by(key)
-    sets = found.column("found").combine_chunks()
-    sizes = pc.binary_length(sets).to_numpy(zero_copy_only=False) // 4
-    column = np.frombuffer(b"".join(x.as_buffer() for x in sets), np.int32)
-    examples = Examples.of(sizes, column, least_rows=LEAST_ROWS)
-    return examples, {c: found.column(c).to_numpy().astype(float) for c in names}
+    marks = {c: found.column(c).to_numpy().astype(float) for c in names}
+    sizes = pc.binary_length(found.column("found")).to_numpy() // 4
+    column = np.empty(sizes.sum(), np.int32)
+    place = 0
+    for part in found.column("found"):
+        column[place : place + len(part.as_buffer()) // 4] = np.frombuffer(part.as_buffer(), np.int32)
+        place += len(part.as_buffer()) // 4
+    del found  # the sample is held once
+    return Examples.of(sizes, column, least_rows=LEAST_ROWS), marks
