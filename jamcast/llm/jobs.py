@@ -29,8 +29,8 @@ def rule_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document's tokens lie in training sequences of at most 1024 tokens."""
-    return packing.pack_documents(table(spark, folder, "documents"), with_ids=False)
+    """Where each document's tokens, the last of them id 0, lie in training sequences of at most 1024 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), with_ids=False, end_id=0)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

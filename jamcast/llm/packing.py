@@ -126,15 +126,17 @@ def pack_documents(
     length: int = LENGTH,
     ranks_path: str | None = None,
     with_ids: bool = True,
+    end_id: int | None = None,
 ) -> DataFrame:
     """One row for each piece of a document that lies in one sequence.
 
     Columns: the key, ``start`` and ``length`` of the piece in its document's
     tokens, ``ids_crc32`` of its ids (unsigned 32-bit, little-endian),
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and, if asked
-    for, the ``ids`` themselves as such bytes.  Each document ends with the
-    end-of-text id, so a null or empty text is one token.  Repeated rows are
-    packed each on their own; other columns of the input are left out.
+    for, the ``ids`` themselves as such bytes.  Each document ends with ``end_id``,
+    by default the vocabulary's end-of-text id, so a null or empty text is one
+    token.  Repeated rows are packed each on their own; other columns of the input
+    are left out.
     """
     if length < SMALLEST_POWER or length & (length - 1):
         raise ValueError(f"length must be a power of two from {SMALLEST_POWER}: {length}")
@@ -144,7 +146,8 @@ def pack_documents(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoding(ranks)
-        marks, end = sentence_marks(coder), np.array([coder.max_token_value], np.uint32)
+        marks = sentence_marks(coder)
+        end = np.array([coder.max_token_value if end_id is None else end_id], np.uint32)
         sequence = TaskContext.get().partitionId() << 33
         keys: list[pa.Array] = []
         parts: list[np.ndarray] = []

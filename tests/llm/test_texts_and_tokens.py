@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from jamcast.llm import packing, quality_rules, training_order, word_bpe
+from jamcast.llm import jobs, packing, quality_rules, training_order, word_bpe
 from tests.llm.conftest import odd_rows, prose
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -79,6 +79,15 @@ def test_packing_loses_no_token(odd_documents, no_documents):
     assert sorted(map(tuple, texts)) == want
 
 
+def test_packed_sequences_end_documents_with_id_0(spark, odd_documents, scratch):
+    odd_documents.write.parquet(f"{scratch}/documents.parquet")
+    known, texts = library("byte_bpe_50k.json"), {r[0]: r[1] or "" for r in odd_rows()}
+    ids = {k: np.array([*known.encode(t, add_special_tokens=False).ids, 0], "<u4") for k, t in texts.items()}
+    for p in jobs.packed_sequences(spark, scratch).collect():
+        assert p.doc_tokens == len(ids[p.doc_id])
+        assert p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + p.length].tobytes())
+
+
 def test_cuts_are_the_cheapest():
     random = np.random.default_rng(3)
     for _ in range(30):
