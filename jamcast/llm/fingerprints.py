@@ -6,6 +6,10 @@ sorted distinct terms of a text that also lie in a random part of this lexicon
 are hashed to one value.  Many such parts, of several sizes, give a fingerprint
 whose values break one by one as a text is edited.
 
+A short text has too few terms of the lexicon to tell small edits from large ones.
+Its fingerprint has a second half with the values over all its terms, by which short
+texts are compared with each other.
+
 A term of the band occurs in a fixed share of the documents at least.  Hence the
 lexicon cannot hold more terms than the average number of distinct terms in a
 document divided by that share, however large the corpus, and fits every task.
@@ -29,7 +33,7 @@ from jamcast.llm.texts import FOLD_CASE, in_slices
 LEAST_SHARE, MOST_SHARE = 1 / 2000, 1 / 10  # of the documents that hold a term
 PARTS_PER_SIZE = 32
 PART_SIZES = (8, 64, 512, 4096)  # a part holds one in so many terms
-FEWEST_TERMS = 8
+SHORT_TERMS = 16  # a text with fewer terms of the lexicon is short
 COUNTED_TERMS = 1 << 18
 PART_BYTES = 16 << 20
 
@@ -80,7 +84,7 @@ class Fingerprints:
     def of(self, data: bytes) -> np.ndarray:
         """A 16-bit value for each part of the lexicon; 0 if the text has none of its terms.
 
-        A text with hardly any terms of the lexicon counts all its terms.
+        For a short text, as many values follow for the same parts of all terms.
         """
         own = terms_of(data)
         names = np.sort(names_of(own, len(own)))
@@ -88,8 +92,10 @@ class Fingerprints:
         held = np.zeros(len(names), bool)
         inside = place < len(self.terms)
         held[inside] = self.terms[place[inside]] == names[inside]
-        if held.sum() >= FEWEST_TERMS:
-            names = names[held]
+        values = self.values(names[held])
+        return np.concatenate([values, self.values(names)]) if held.sum() < SHORT_TERMS else values
+
+    def values(self, names: np.ndarray) -> np.ndarray:
         chosen = (names * self.salts) >> np.uint64(32) < self.limits
         values = np.zeros(len(chosen), ">u2")
         for part in np.flatnonzero(chosen.any(axis=1)):
@@ -100,7 +106,11 @@ class Fingerprints:
     def likeness(a: np.ndarray, b: np.ndarray) -> float:
         """Share of equal values, from 0 to 1, among parts of the size at which about
         half of them hold terms of either text.  Larger parts would differ after
-        any edit and smaller ones hold nothing."""
+        any edit and smaller ones hold nothing.  Two short texts are compared over all
+        their terms, others over those of the lexicon."""
+        parts = len(PART_SIZES) * PARTS_PER_SIZE
+        kind = slice(parts, None) if min(len(a), len(b)) > parts else slice(parts)
+        a, b = a[kind], b[kind]
         a, b = a.reshape(len(PART_SIZES), -1), b.reshape(len(PART_SIZES), -1)
         filled = (a > 0) | (b > 0)
         if not filled.any():

@@ -97,6 +97,15 @@ def test_likeness_falls_with_edits():
     assert maker.likeness(maker.of(text.encode()), maker.of(b"quite another text of other words")) < 0.1
 
 
+def test_likeness_does_not_jump_with_the_number_of_lexicon_terms():
+    terms = [f"term{i}" for i in range(40)]
+    maker = fingerprints.Fingerprints(fingerprints.np.sort(fingerprints.names_of([t.encode() for t in terms], 40)))
+    plain = " ".join(f"plain{i}" for i in range(60))
+    for n in range(1, 40):
+        more, fewer = (maker.of(" ".join([plain, *terms[:k]]).encode()) for k in (n + 1, n))
+        assert maker.likeness(more, fewer) > 0.5
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd_documents, scratch, empty):
     labels = [(i, 1, int(i < 200)) for i in range(100, 300)]
