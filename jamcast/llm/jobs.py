@@ -1,7 +1,7 @@
 """The operators applied to the tables of a corpus folder.
 
-Each job takes the session and the folder that holds ``documents``, ``labels``
-and ``pages`` as Parquet, works on the whole table and returns one DataFrame.
+Each job takes the session and the folder that holds ``documents``, ``labels``,
+``pages`` and ``embeddings`` as Parquet, works on the whole table and returns one DataFrame.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.llm import fingerprints, graded_quality, language_model, packing, quality_rules, similar_texts, toxicity, url_filter, word_bpe
+from jamcast.llm import fingerprints, graded_quality, hard_negatives, language_model, packing, phrases, quality_rules
+from jamcast.llm import similar_texts, similar_vectors, toxicity, url_filter, word_bpe
 from jamcast.llm import training_order as order
 from jamcast.session import run_folder, use_checkpoints
 
@@ -83,3 +84,25 @@ def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, of an edited version, and their likeness."""
     return fingerprints.fingerprint_neighbours(table(spark, folder, "documents"))
+
+
+def ranked_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language among those that occur 100 times or more."""
+    use_checkpoints(spark)
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector.  A seventh of the labels is moved on by
+    one first, so that near neighbours with another label exist."""
+    use_checkpoints(spark)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine_negatives(rows, F.col("id") % 50 == 0)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every vector: equal labels and a cosine of 0.98 or more."""
+    use_checkpoints(spark)
+    rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return similar_vectors.group_vectors(rows).withColumnRenamed("id", "vec_id")
