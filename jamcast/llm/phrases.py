@@ -59,7 +59,7 @@ class _Words:
 
 def _slices(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[_Words]:
     for batch in batches:
-        for part, texts in in_slices(batch, "text"):
+        for part, texts in in_slices(batch, "text", 2 << 20):
             yield _Words(part.column("lang").to_pylist(), texts, bits)
 
 
@@ -98,27 +98,33 @@ def longest_windows(texts: DataFrame, cells: bytes, bits: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(cells)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.unpackbits(np.frombuffer(shared.value, np.uint8)).astype(bool)
+        marked = np.unpackbits(np.frombuffer(shared.value, np.uint8)).view(bool)
         for words in _slices(batches, bits):
             frequent = words.is_word & marked[words.word_cells]
-            pairs = words.is_pair & marked[words.pair_cells] & frequent
-            pairs[:-1] &= frequent[1:]
+            pairs = np.append(words.is_pair & marked[words.pair_cells] & frequent, [False] * LONGEST)
+            pairs[: len(frequent) - 1] &= frequent[1:]
             starts = np.flatnonzero(words.is_word)
-            pad = len(words.words)
-            codes = np.append(words.codes, [pad] * LONGEST)
-            pairs = np.append(pairs, [False] * LONGEST)
-            open_, columns = frequent[starts], []
-            group = words.lang[starts].astype(np.int64)
-            for k in range(LONGEST):
-                column = np.where(open_, codes[starts + k], pad)
-                columns.append(column)
-                group = np.unique(group * (pad + 1) + column, return_inverse=True)[1]
-                open_ = open_ & pairs[starts + k]
-            _, first, n = np.unique(group, return_index=True, return_counts=True)
-            known = pa.concat_arrays([words.words, pa.array([b""], pa.binary())])
-            langs = pa.array(words.langs.tolist(), pa.string()).take(pa.array(words.lang[starts[first]]))
-            window = [known.take(pa.array(c[first])).cast(pa.string()) for c in columns]
-            yield pa.RecordBatch.from_arrays([langs, *window, pa.array(n, pa.int64())], ["lang", *_WINDOW, "n"])
+            follows = frequent[starts]
+            length = follows.astype(np.int8)
+            for k in range(LONGEST - 1):
+                follows = follows & pairs[starts + k]
+                length += follows
+            for size in range(LONGEST + 1):
+                yield from counted(words, starts[length == size], size)
+
+    def counted(words: _Words, starts: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+        """The distinct windows of ``size`` words that begin at ``starts``."""
+        if not len(starts):
+            return
+        group = words.lang[starts]
+        for k in range(size):
+            group = np.unique(group, return_inverse=True)[1] * len(words.words) + words.codes[starts + k]
+        _, first, n = np.unique(group, return_index=True, return_counts=True)
+        first = starts[first]
+        langs = pa.array(words.langs.tolist(), pa.string()).take(pa.array(words.lang[first]))
+        window = [words.words.take(pa.array(words.codes[first + k])).cast(pa.string()) for k in range(size)]
+        window += [pa.array([""] * len(n), pa.string())] * (LONGEST - size)
+        yield pa.RecordBatch.from_arrays([langs, *window, pa.array(n, pa.int64())], ["lang", *_WINDOW, "n"])
 
     return texts.mapInArrow(run, f"lang string, {', '.join(f'{w} string' for w in _WINDOW)}, n long")
 
