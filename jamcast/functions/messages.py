@@ -49,6 +49,8 @@ TYPED_SCHEMA = f"monitor_id VARIANT, speed VARIANT, {_CORRUPT} STRING"
 _OBJECT_END = r"\}[ \t\n\r]*\z"
 _ONE_BRACE = r"\A[^}]*\}[ \t\n\r]*\z"
 _DIGITS = r"\A[0-9]{1,10}\z"
+# A number outside strings, and all that stands between it and the number before.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -116,7 +118,7 @@ def decode_fields(parsed: Column, typed: Column, value: Column | str) -> Column:
 
     Unlike :func:`message_fields`, ``speed_text`` is null unless the member is
     a JSON string or number; ``typed`` is the message parsed with ``speed`` as
-    a VARIANT (``TYPED_SCHEMA``) to learn its JSON type.
+    a VARIANT (``TYPED_SCHEMA``) to learn its JSON type.  Numbers stay as written.
     """
     obj = _is_object(_col(value), parsed)
     speed_type = F.schema_of_variant(typed["speed"])
@@ -124,10 +126,15 @@ def decode_fields(parsed: Column, typed: Column, value: Column | str) -> Column:
     return F.struct(
         obj.alias("is_object"),
         F.when(obj, _string_member(parsed["monitor_id"])).alias("monitor_id"),
-        F.when(obj & scalar, parsed["speed"]).alias("speed_text"),
+        F.when(obj & scalar, parse_json(with_quoted_numbers(value))["speed"]).alias("speed_text"),
     )
 
 
+def with_quoted_numbers(value: Column | str) -> Column:
+    """The message with its numbers as JSON strings, so that no parser rewrites them."""
+    return F.regexp_replace(_col(value), _NUMBER, '$1"$2"')
+
+
 def speed_value(speed_text: Column | str) -> Column:
     """The integer speed when the text is 1-10 ASCII digits within range."""
     t = _col(speed_text)

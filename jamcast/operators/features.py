@@ -12,11 +12,11 @@ The vector is assembled by slot, never by the order of ``collect_list``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamcast.functions.speed import mean_speed, speed_class
-from jamcast.functions.time import MINUTE_US
+from jamcast.functions.time import MINUTE_US, add_minutes, minutes_between
 
 LAGS = 3
 TRAIN_FILL = -1.0
@@ -73,9 +73,18 @@ def lag_features(
     relations: DataFrame,
     lags: int = LAGS,
     fill: float = TRAIN_FILL,
+    carry: int = 0,
+    lead: int = 1,
+    forecasts: DataFrame | None = None,
 ) -> DataFrame:
     """Feature vectors for distinct ``(target_id, bucket)`` anchors.
 
+    With ``carry``, a missing mean is taken from the monitor's latest earlier minute
+    with a total, at most so many minutes before, and ``n_carried`` counts these.
+    With a ``lead`` above 1 the last ``lead - 1`` minutes before the anchor are not
+    known yet; their means come from ``forecasts`` (``monitor_id, bucket, k, mean``,
+    ``k`` being the minutes up to the anchor).
+
     Returns the anchors' other columns plus ``features ARRAY<DOUBLE>`` and
     ``n_missing INT``.  Anchors of targets absent from the graph get an empty
     vector.
@@ -100,18 +109,21 @@ def lag_features(
             "target_id",
             "anchor",
             "monitor_id",
-            "n_positions",
+            "k",
             ((F.lit(lags) - F.col("k")) * F.col("n_positions") + F.col("position")).alias("slot"),
             F.timestamp_micros(F.unix_micros("anchor") - F.col("k").cast("bigint") * F.lit(MINUTE_US)).alias("bucket"),
         )
     )
     means = totals.select("monitor_id", "bucket", mean_speed("speed_sum", "vehicle_count").alias("mean"))
-    found = (
-        cells.join(means, ["monitor_id", "bucket"])
-        .groupBy("target_id", "anchor")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "mean"))).alias("by_slot"))
-        .withColumnRenamed("anchor", "bucket")
-    )
+    if carry:
+        means = carried(means.join(entries.select("monitor_id").distinct(), "monitor_id", "left_semi"), carry)
+    known = cells.where(F.col("k") >= lead).join(means, ["monitor_id", "bucket"])
+    if forecasts is not None:
+        known = known.unionByName(cells.join(forecasts, ["monitor_id", "bucket", "k"]), allowMissingColumns=True)
+    values = [F.map_from_entries(F.collect_list(F.struct("slot", "mean"))).alias("by_slot")]
+    if carry:
+        values.append(F.count_if(F.col("age") > 0).cast("int").alias("n_carried"))
+    found = known.groupBy("target_id", "anchor").agg(*values).withColumnRenamed("anchor", "bucket")
     sizes = relation_entries(relations).select("target_id", "n_positions").distinct()
     width = F.coalesce(F.col("n_positions"), F.lit(0)) * F.lit(lags)
     slots = F.sequence(F.lit(0), width - 1)
@@ -132,6 +144,18 @@ def lag_features(
     )
 
 
+def carried(means: DataFrame, minutes: int) -> DataFrame:
+    """``means`` with gaps filled from the latest earlier minute, and its ``age`` in minutes.
+
+    A monitor has at most one mean per minute, so a window over one of them grows
+    with the time span, not with traffic.
+    """
+    following = F.lead("bucket").over(Window.partitionBy("monitor_id").orderBy("bucket"))
+    last = F.coalesce(F.least(minutes_between(following, "bucket") - 1, F.lit(minutes)), F.lit(minutes)).cast("int")
+    aged = means.withColumn("age", last).withColumn("age", F.explode(F.sequence(F.lit(0), "age")))
+    return aged.withColumn("bucket", add_minutes("bucket", F.col("age")))
+
+
 def training_samples(
     totals: DataFrame,
     relations: DataFrame,

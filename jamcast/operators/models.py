@@ -2,7 +2,7 @@
 
 A model maps the lagged feature vector of a target to its speed class
 (0..6) with a multinomial logistic regression.  Each target (or each
-``(run, target)`` group) has its own Spark ML model, fitted on its own
+``(run, target)`` group) has its own model, fitted on its own
 training rows; splitting, scoring, accuracy and the gate are DataFrame
 expressions over all groups at once.
 """
@@ -10,15 +10,14 @@ expressions over all groups at once.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from jamcast.functions.models import argmax_class, margins
+from jamcast.functions.softmax import fit_softmax
 from jamcast.functions.time import utc_timestamp
 from jamcast.session import use_checkpoints
 
@@ -92,33 +91,6 @@ def gate(acc, min_accuracy: float = MIN_ACCURACY):
 # --- fitting --------------------------------------------------------------------
 
 
-def _fit_one(rows: DataFrame, classes: int, fit_intercept: bool, max_iter: int, tol: float):
-    """Fit one group's model with Spark ML; returns (weights, intercepts)."""
-    label_meta = {"ml_attr": {"type": "nominal", "num_vals": classes, "name": "label"}}
-    data = rows.select(
-        array_to_vector("features").alias("_x"),
-        F.col("label").cast("double").alias("label", metadata=label_meta),
-    )
-    lr = LogisticRegression(
-        featuresCol="_x",
-        labelCol="label",
-        family="multinomial",
-        fitIntercept=fit_intercept,
-        regParam=0.0,
-        standardization=True,
-        maxIter=max_iter,
-        tol=tol,
-    )
-    model = lr.fit(data)
-    coef = model.coefficientMatrix.toArray()
-    weights = [[float(v) for v in row] for row in coef]
-    if fit_intercept:
-        intercepts = [float(v) for v in model.interceptVector.toArray()]
-    else:
-        intercepts = [0.0] * coef.shape[0]
-    return weights, intercepts
-
-
 def fit_models(
     train: DataFrame,
     group: list[str],
@@ -126,50 +98,33 @@ def fit_models(
     fit_intercept: bool = False,
     max_iter: int = 100,
     tol: float = 1e-6,
-    concurrency: int = 16,
 ) -> DataFrame:
-    """Fit one multinomial logistic regression per group with Spark ML.
+    """Fit one multinomial logistic regression per group.
 
     ``train`` has the ``group`` columns, ``features ARRAY<DOUBLE>`` and
     ``label INT``.  Returns one row per group with ``weights`` (``classes``
     rows of the group's feature width) and ``intercepts`` (``classes``
-    values; zeros unless ``fit_intercept``).  No regularisation, Spark ML's
-    L-BFGS defaults otherwise; classes absent from a group still get rows,
-    as the class count is declared in the label metadata.
-
-    Each fit is an iterative Spark job over one group's cached samples.  The
-    fits are independent and latency-bound, so a bounded pool of driver
-    threads runs several at once; the samples never leave the executors,
-    and only the fitted coefficients (``classes x width`` numbers per group)
-    come back to the driver.
+    values; zeros unless ``fit_intercept``).  No regularisation; classes absent
+    from a group still get rows.
+
+    Each group is fitted in one task, so all fits together are a single job.  A
+    group holds at most one row per minute of history, whatever the traffic.  A
+    group whose fit fails has no model; the others go on.
     """
-    spark = train.sparkSession
-    rows = train.select(*group, "features", "label").persist()
-    keys = [tuple(r) for r in rows.select(*group).distinct().collect()]
-    key_fields = [f for f in rows.schema.fields if f.name in group]
-    schema = T.StructType(
-        [
-            *key_fields,
-            T.StructField("weights", T.ArrayType(T.ArrayType(T.DoubleType()))),
-            T.StructField("intercepts", T.ArrayType(T.DoubleType())),
-        ]
-    )
 
-    def fit(key):
-        """The group's model, or none if its fit fails: the others go on."""
-        cond = F.lit(True)
-        for name, value in zip(group, key):
-            cond = cond & (F.col(name) == F.lit(value))
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         try:
-            return (*key, *_fit_one(rows.where(cond).coalesce(1), classes, fit_intercept, max_iter, tol))
+            features = np.array(rows["features"].tolist(), dtype=float)
+            weights, intercepts = fit_softmax(features, rows["label"].to_numpy(), classes, fit_intercept, max_iter, tol)
         except Exception:
-            log.exception("no model for %s", dict(zip(group, key, strict=True)))
-            return None
+            log.exception("no model for %s", key)
+            return pd.DataFrame()
+        return pd.DataFrame([(*key, weights.tolist(), intercepts.tolist())], columns=[*group, "weights", "intercepts"])
 
-    with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        out = [model for model in pool.map(fit, keys) if model]
-    rows.unpersist()
-    return spark.createDataFrame(out, schema)
+    rows = train.select(*group, "features", "label")
+    keys = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes if name in group)
+    schema = f"{keys}, weights array<array<double>>, intercepts array<double>"
+    return rows.groupBy(*group).applyInPandas(fit, schema)
 
 
 def model_status(n_train, n_test, acc, min_accuracy: float = MIN_ACCURACY):
@@ -197,8 +152,9 @@ def train_and_evaluate(
     n_test, accuracy, status``; and the fitted models of groups with
     training rows.
     """
+    use_checkpoints(samples.sparkSession)
     split = split_samples(samples).persist()
-    fitted = fit_models(split.where("is_train"), group, fit_intercept=fit_intercept).persist()
+    fitted = fit_models(split.where("is_train"), group, fit_intercept=fit_intercept).checkpoint()
     counts = split.groupBy(*group).agg(
         F.count(F.when(F.col("is_train"), True)).alias("n_train"),
         F.count(F.when(~F.col("is_train"), True)).alias("n_test"),
@@ -218,7 +174,6 @@ def train_and_evaluate(
             "accuracy",
         )
     )
-    use_checkpoints(metrics.sparkSession)
     metrics = metrics.withColumn(
         "accuracy", F.when((F.col("n_train") > 0) & (F.col("n_test") > 0), F.col("accuracy"))
     ).withColumn("status", model_status(F.col("n_train"), F.col("n_test"), F.col("accuracy"), min_accuracy)).checkpoint()

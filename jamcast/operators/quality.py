@@ -80,19 +80,27 @@ def newest_before(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     )
 
 
+def late_readings(records: DataFrame, slack_seconds: int = 60) -> DataFrame:
+    """Valid readings with ``behind_s``, the seconds by which a newer record of their
+    partition (valid or not) came first, and ``is_late``, if that is over ``slack_seconds``."""
+    behind = (F.unix_micros("newest_before") - F.unix_micros("ts")) / F.lit(1_000_000.0)
+    return (
+        newest_before(records.select("topic_partition", "msg_offset", "ts", "monitor_id", "speed", "reason"))
+        .where(F.col("reason").isNull())
+        .select("monitor_id", "ts", "speed", behind.alias("behind_s"))
+        .withColumn("is_late", F.coalesce(F.col("behind_s") > float(slack_seconds), F.lit(False)))
+    )
+
+
 def late_arrivals(records: DataFrame, slack_seconds: int = 60) -> DataFrame:
-    """Valid readings that arrived more than ``slack_seconds`` behind a newer
-    record of their partition (valid or not), per monitor and UTC day."""
-    marked = newest_before(records.select("topic_partition", "msg_offset", "ts", "monitor_id", "reason"))
-    gap_s = (F.unix_micros("newest_before") - F.unix_micros("ts")) / F.lit(1_000_000.0)
-    late = gap_s > F.lit(float(slack_seconds))
+    """Readings, late ones among them and the longest delay, per monitor and UTC day."""
     return (
-        marked.where(F.col("reason").isNull())
+        late_readings(records, slack_seconds)
         .groupBy("monitor_id", utc_day("ts").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
-            F.count(F.when(late, True)).alias("late"),
-            F.max(F.when(late, gap_s)).alias("max_lateness_s"),
+            F.count_if("is_late").alias("late"),
+            F.max(F.when(F.col("is_late"), F.col("behind_s"))).alias("max_lateness_s"),
         )
     )
 

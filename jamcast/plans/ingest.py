@@ -12,11 +12,20 @@ from jamcast.operators import readings as rd
 from jamcast.operators import totals as tt
 from jamcast.sources import store, tables
 
+RECORDS_SCHEMA = "topic_partition INT, msg_offset BIGINT, ts TIMESTAMP, monitor_id STRING, speed INT, reason STRING"
+
 
 def records(spark: SparkSession, data_dir: str, keep_value: str = "rejects") -> DataFrame:
     return rd.classify_records(tables.speed_messages(spark, data_dir), keep_value=keep_value)
 
 
+def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct records without their text, written once for jobs that read them several times."""
+    path = store.run_table(spark, "records")
+    store.write_table(records(spark, data_dir, keep_value="none").drop("value"), path)
+    return store.read_table(spark, path, RECORDS_SCHEMA)
+
+
 def within(rows: DataFrame, column: str, span: tuple | None) -> DataFrame:
     """Rows whose time lies in ``span``, from its first to before its second time."""
     if span is None:

@@ -10,10 +10,12 @@ from jamcast.operators import congestion as cg
 from jamcast.operators import graph as gr
 from jamcast.operators import quality as ql
 from jamcast.operators import readings as rd
+from jamcast.operators import sketches as sk
 from jamcast.operators import totals as tt
-from jamcast.plans.ingest import legacy_import, live_totals, merged_totals, records, stored_totals
-from jamcast.session import shared_root
-from jamcast.sources import tables
+from jamcast.operators import waves
+from jamcast.plans.ingest import legacy_import, live_totals, merged_totals, records, stored_records, stored_totals
+from jamcast.session import shared_root, use_checkpoints
+from jamcast.sources import store, tables
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def producer_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monitor and day, valid readings that arrived over a minute late."""
-    return ql.late_arrivals(records(spark, data_dir, keep_value="none"))
+    return ql.late_arrivals(stored_records(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,14 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ql.approx_speed_quantiles(_valid(spark, data_dir))
 
 
+def speed_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of each monitor's speeds over the 24 hours that end with each hour,
+    from stored hourly summaries alone."""
+    path = store.run_table(spark, "speed_sketches")
+    store.write_table(sk.hourly_sketches(_valid(spark, data_dir)), path, ["day"])
+    return sk.recent_percentiles(store.read_table(spark, path, sk.SCHEMA), 24, {"p15": 0.15, "p50": 0.5, "p85": 0.85})
+
+
 def approx_reporting_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and approximate distinct reporting monitors per hour."""
     return ql.approx_reporting_monitors(_valid(spark, data_dir))
@@ -105,6 +115,12 @@ def monitor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return cg.monitor_coverage(live_totals(spark, data_dir))
 
 
+def congestion_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each jam as one event, from its first congested monitor until the last one clears."""
+    use_checkpoints(spark)
+    return waves.congestion_waves(_classes(spark, data_dir), tables.monitor_sites(spark, data_dir))
+
+
 def congested_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, connected jams of congested monitors along the graph."""
     shared_root(spark)

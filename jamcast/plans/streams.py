@@ -14,7 +14,7 @@ from jamcast.sources import store, tables
 from jamcast.sources.topic import read_topic_stream
 from jamcast.streaming import forecasts as sf
 from jamcast.streaming import ingest as si
-
+from jamcast.streaming.arrivals import start_arrival_totals
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,13 @@ def stream_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return si.minute_totals_view(spark, root)
 
 
+def stream_arrival_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming ingest without record times: totals per monitor and minute of arrival."""
+    root = store.run_table(spark, "stream_arrivals")
+    _finish(*start_arrival_totals(topic_stream(spark, data_dir).drop("ts"), root))
+    return si.minute_totals_view(spark, root)
+
+
 def stream_minute_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming per-minute mean speed, class and clear verdict."""
     root = store.run_table(spark, "stream_classes")

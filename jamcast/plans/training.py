@@ -7,11 +7,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamcast.functions.models import argmax_class, margins
 from jamcast.functions.time import HOUR_US, MINUTE_US, utc_compact, utc_micros, utc_timestamp
 from jamcast.operators import features as ft
 from jamcast.operators import models as md
 from jamcast.operators.forecasting import model_table
 from jamcast.plans.ingest import stored_totals
+from jamcast.session import use_checkpoints
 from jamcast.sources import store, tables
 
 # The last minute of the message span, used as "now" when training.
@@ -55,6 +57,42 @@ def history_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.training_samples(stored_totals(spark, data_dir), _relations(spark, data_dir), lookback=None)
 
 
+def imputed_features(spark: SparkSession, data_dir: str, carry: int = 10) -> DataFrame:
+    """History samples in which a missing mean comes from the monitor's latest earlier
+    minute, at most ``carry`` minutes before."""
+    totals, relations = stored_totals(spark, data_dir), _relations(spark, data_dir)
+    labels = ft.next_minute_labels(totals, relations).select("target_id", "bucket", "label")
+    return ft.lag_features(labels, totals, relations, carry=carry).select(
+        "target_id", "bucket", "features", "label", F.coalesce("n_carried", F.lit(0)).alias("n_carried"), "n_missing"
+    )
+
+
+def training_window_accuracy(
+    spark: SparkSession, data_dir: str, cut_off: str = "2026-03-04 12:00", hours: tuple = (1, 24, 168)
+) -> DataFrame:
+    """How well models trained on the last hour, day and week before ``cut_off`` forecast
+    the minutes after it."""
+    use_checkpoints(spark)
+    relations, cut = _relations(spark, data_dir), utc_timestamp(cut_off)
+    samples = history_training_samples(spark, data_dir).checkpoint()
+    before = (F.lit(utc_micros(cut_off)) - F.unix_micros("bucket")) / HOUR_US
+    spans = F.array(*map(F.lit, hours))
+    train = samples.where(F.col("bucket") < cut).withColumn("hours", F.explode(F.filter(spans, lambda h: before <= h)))
+    test = samples.where(F.col("bucket") >= cut)
+    fitted = md.fit_models(train, ["target_id", "hours"])
+    scored = test.join(fitted, "target_id").withColumn("predicted_class", argmax_class(margins("weights", "features", "intercepts")))
+    n_train = train.groupBy("target_id", "hours").agg(F.count("*").alias("n_train"))
+    n_test = test.groupBy("target_id").agg(F.count("*").alias("n_test"))
+    return (
+        ft.targets(relations)
+        .withColumn("hours", F.explode(spans))
+        .join(n_train, ["target_id", "hours"], "left")
+        .join(n_test, "target_id", "left")
+        .join(md.accuracy(scored, ["target_id", "hours"]), ["target_id", "hours"], "left")
+        .select("target_id", "hours", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_train", "n_test")], "accuracy")
+    )
+
+
 def split_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reproducible 70/30 side of each recent training sample."""
     return md.split_samples(build_training_samples(spark, data_dir)).select("target_id", "bucket", "is_train")
@@ -188,8 +226,8 @@ def fit_speed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     and return its weights, intercepts and training accuracy."""
     train = md.split_samples(build_training_samples(spark, data_dir)).where("is_train").persist()
     fitted = md.fit_models(train, ["target_id"]).persist()
-    scored = train.join(F.broadcast(fitted), "target_id").withColumn(
-        "predicted_class", md.argmax_class(md.margins("weights", "features", "intercepts"))
+    scored = train.join(fitted, "target_id").withColumn(
+        "predicted_class", argmax_class(margins("weights", "features", "intercepts"))
     )
     acc = md.accuracy(scored).select("target_id", F.col("n").alias("n_train"), F.col("accuracy").alias("train_accuracy"))
     root = store.run_table(spark, "models")

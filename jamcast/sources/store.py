@@ -5,6 +5,10 @@ Upserts on plain Parquet: each write of a keyed table goes to its own
 replaces exactly what that write produced and nothing else.  Readers see the
 latest write of each key (``max_by`` on ``write_id``).  ``write_id`` must grow
 with each new write; jobs pass it explicitly.
+
+Minute totals are written often and folded later, so their table is partitioned
+by day alone and a write adds files.  A replayed write adds equal rows, which
+count once.
 """
 
 from __future__ import annotations
@@ -62,29 +66,55 @@ def latest(df: DataFrame, key: list[str]) -> DataFrame:
 
 # --- minute totals --------------------------------------------------------
 
-def upsert_totals(totals: DataFrame, path: str, write_id: int) -> None:
-    """Latest-wins upsert of minute totals into a table partitioned by day."""
-    upsert(totals, path, write_id, ["day"])
-
-
 TOTALS_SCHEMA = (
     "monitor_id STRING, bucket TIMESTAMP, speed_sum BIGINT, vehicle_count BIGINT, source STRING, "
     "day DATE, write_id BIGINT"
 )
 
 
-def read_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The current minute totals: the latest write of each monitor and minute."""
-    return latest(spark.read.schema(TOTALS_SCHEMA).parquet(path), TOTALS_KEY)
+def upsert_totals(totals: DataFrame, path: str, write_id: int) -> None:
+    """Adds minute totals to the table at ``path``; they replace those of earlier writes.
+
+    Writes get even numbers in the table, which leaves odd ones for compaction.
+    """
+    numbered = totals.withColumn("write_id", F.lit(2 * int(write_id)).cast("bigint"))
+    numbered.write.mode("append").partitionBy("day").parquet(path)
+
 
+def read_totals(spark: SparkSession, path: str, days: tuple | None = None, before: int | None = None) -> DataFrame:
+    """The current minute totals: the latest write of each monitor and minute.
 
-def compact_totals(spark: SparkSession, path: str, into: str) -> None:
-    """Copies the current totals of the table at ``path`` to a new table with one write
-    for each day.  The write takes the number of the latest one, so replaying an
-    earlier write there brings no replaced total back."""
+    ``days`` are the first and the last day to read; ``before`` leaves out that write
+    and later ones.
+    """
+    rows = spark.read.schema(TOTALS_SCHEMA).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("write_id") < 2 * before)
+    if days:
+        rows = rows.where(F.col("day").between(*[F.lit(str(d)).cast("date") for d in days]))
+    sources = F.array(F.lit("legacy"), F.lit("live"))
+    # Numbers only, so that this stays a hash aggregate.
+    newest = rows.groupBy(*TOTALS_KEY, "day").agg(
+        F.max_by("speed_sum", "write_id").alias("speed_sum"),
+        F.max_by("vehicle_count", "write_id").alias("vehicle_count"),
+        F.max_by(F.array_position(sources, F.col("source")), "write_id").alias("_source"),
+    )
+    source = F.when(F.col("_source") > 0, F.element_at(sources, F.col("_source").cast("int"))).alias("source")
+    return newest.select(*TOTALS_KEY, "speed_sum", "vehicle_count", source, "day")
+
+
+def compact_totals(spark: SparkSession, path: str) -> None:
+    """Folds the writes of each day in the table at ``path`` into one.
+
+    The folded write has the number after the latest write's, so replaying any of
+    them changes no total, and the next write still replaces it.
+    """
     last = spark.read.schema(TOTALS_SCHEMA).parquet(path).agg(F.max("write_id")).first()[0]
-    current = read_totals(spark, path)
-    upsert_totals(current.repartition("day"), into, last or 0)
+    if last is None:
+        return
+    parts = F.pmod(F.xxhash64("monitor_id"), F.lit(16))
+    folded = read_totals(spark, path).withColumn("write_id", F.lit(last | 1)).repartition("day", parts)
+    _overwrite_partitions(folded, path, ["day"])
 
 
 # --- quarantine -----------------------------------------------------------

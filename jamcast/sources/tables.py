@@ -16,6 +16,8 @@ SCHEMAS = {
     "legacy_totals": "key STRING, field STRING, value STRING, snapshot_at TIMESTAMP",
     # Target monitor -> ordered list of related monitors.
     "monitor_relations": "target_id STRING, position INT, monitor_id STRING",
+    # Where each monitor stands on its road.
+    "monitor_sites": "monitor_id STRING, corridor STRING, position_m INT",
     # Forecast requests.
     "forecast_requests": "request_id BIGINT, submitted_at TIMESTAMP, target_id STRING, minute_text STRING",
     # Published speed-class models.
@@ -47,6 +49,10 @@ def monitor_relations(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "monitor_relations")
 
 
+def monitor_sites(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "monitor_sites")
+
+
 def forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "forecast_requests")
 

@@ -10,6 +10,8 @@ batch forecast over the final stream totals.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,9 +56,12 @@ def start_forecasts(raw: DataFrame, relations: DataFrame, versions: DataFrame, r
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        store.upsert(batch, f"{root}/totals", batch_id, ["day"])
-        totals = store.read_totals(spark, f"{root}/totals").select(*tt.TOTALS_COLUMNS)
+        store.upsert_totals(batch, f"{root}/totals", batch_id)
         changed = batch.select("bucket").distinct()
+        first, last = batch.agg(*[F.coalesce(f("day"), F.current_date()) for f in (F.min, F.max)]).first()
+        # The forecasts that follow need the three minutes before a changed one and the two after it.
+        day = datetime.timedelta(days=1)
+        totals = store.read_totals(spark, f"{root}/totals", (first - day, last + day)).select(*tt.TOTALS_COLUMNS)
         # Minutes whose forecast may change: t + 1 for every changed minute
         # t - k (k = 0, 1, 2) that has a total, since only minutes with a
         # reading trigger a forecast of the following minute.

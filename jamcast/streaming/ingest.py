@@ -10,9 +10,8 @@ closed under the watermark of an earlier micro-batch, so its time is more than
 window is never reopened by a late record, so an emitted running total is
 never replaced by a partial one.
 Running totals are emitted in update mode and upserted by ``foreachBatch``:
-each micro-batch writes its own ``write_id`` partition (the batch id), and
-readers keep the latest write of each key, so a replayed batch rewrites only
-itself.
+each micro-batch is a write of its own, numbered by the batch, and readers keep
+the latest write of each key, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -81,13 +80,20 @@ def start_minute_totals(raw: DataFrame, root: str, trigger: dict | None = None):
     """
     records = stream_records(raw)
     totals_q = run(
-        stream_totals(records), _upsert_batches(f"{root}/totals", ["day"]), f"{root}/_checkpoints/totals", trigger
+        stream_totals(records),
+        lambda batch, batch_id: store.upsert_totals(batch, f"{root}/totals", batch_id),
+        f"{root}/_checkpoints/totals",
+        trigger,
     )
-    rejects = rd.parse_records(raw, keep_value="rejects").where(F.col("reason").isNotNull()).select("topic_partition", "msg_offset", "ts", "value", "reason")
-    quarantine_q = run(
+    return totals_q, start_quarantine(raw, root, trigger)
+
+
+def start_quarantine(raw: DataFrame, root: str, trigger: dict | None = None):
+    """Keep every rejected record of the stream in ``<root>/quarantine``."""
+    rejects = rd.rejected_records(rd.parse_records(raw, keep_value="rejects"))
+    return run(
         rejects, _upsert_batches(f"{root}/quarantine", ["reason"]), f"{root}/_checkpoints/quarantine", trigger, "append"
     )
-    return totals_q, quarantine_q
 
 
 def minute_totals_view(spark: SparkSession, root: str) -> DataFrame:
