@@ -122,12 +122,13 @@ def neighbor_lag_correlation(totals: DataFrame, relations: DataFrame) -> DataFra
     pairs = listed_side.join(target_side, ["target_id", "t"])
     stats = pairs.groupBy("target_id", "position", "monitor_id").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("x", "y").alias("_corr"),
+        F.covar_pop("x", "y").alias("_cov"),
         F.var_pop("x").alias("_vx"),
         F.var_pop("y").alias("_vy"),
     )
     corr = F.when(
-        (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_corr")
+        (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
+        F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx")) * F.sqrt(F.col("_vy"))),
     )
     return entries.join(stats, ["target_id", "position", "monitor_id"], "left").select(
         "target_id",

@@ -1,4 +1,6 @@
 """More brute-force versions of the jobs; see ``bruteforce``."""
+from fractions import Fraction
+
 import numpy as np, pandas as pd
 
 from tests import bruteforce as bf
@@ -216,3 +218,48 @@ def travel(d):
         if delays:
             out.append((down, up, len(delays), len(got), np.mean(got) if got else None, min(got, default=None), max(got, default=None)))
     return pd.DataFrame(out, columns=["downstream", "upstream", "jams", "reached", "mean_delay_min", "min_delay_min", "max_delay_min"])
+
+
+def related(d):
+    t = bf.merged(d); t["mean"] = t.speed_sum / t.vehicle_count
+    series = {m: g.set_index("bucket")["mean"] for m, g in t.groupby("monitor_id")}; out = []
+    for m, own in series.items():
+        found = []
+        for o, other in series.items():
+            both = pd.concat([own, other.set_axis(other.index + MIN)], axis=1, join="inner").to_numpy()
+            if o != m and len(both) >= 60 and both.std(0).all():
+                c = np.corrcoef(both.T)[0, 1]
+                if c >= 0.5:
+                    found.append((-c, o, len(both)))
+        out += [(m, o, n, -c) for c, o, n in sorted(found)[:4]]
+    return pd.DataFrame(out, columns=["monitor_id", "related_id", "pairs", "correlation"])
+
+
+def drives(d):
+    t = bf.merged(d); known = {(m, b): (s, c) for m, b, s, c in zip(t.monitor_id, t.bucket, t.speed_sum, t.vehicle_count)}; out = []
+    for road, g in bf.load(d, "monitor_sites").dropna(subset="position_m").groupby("corridor"):
+        stops = g.sort_values(["position_m", "monitor_id"])[["monitor_id", "position_m"]].to_numpy().tolist()
+        for leave in SPAN if len(stops) > 1 else []:
+            s = filled = 0
+            for (m, a), (_, b) in zip(stops, stops[1:]):
+                total, cars = known.get((m, (leave + pd.Timedelta(seconds=s)).floor("min")), (None, 1))
+                filled += total is None
+                speed = Fraction(60) if total is None else max(Fraction(int(total), int(cars)), Fraction(1))
+                s += int(Fraction(36, 10) * int(b - a) / speed)
+            out.append((road, leave, int(stops[-1][1] - stops[0][1]), s, filled))
+    return pd.DataFrame(out, columns=["corridor", "departure", "distance_m", "travel_s", "filled"])
+
+
+def review(d):
+    mv = bf.load(d, "model_versions").drop_duplicates(["target_id", "version"]); rel = bf.relations(d); n = rel.groupby("target_id").position.nunique()
+    lab = bf.labels(d); at = {(g, b): c for g, b, c in zip(lab.target_id, lab.bucket, lab.label)}; out = []
+    cur = bf.current(d).set_index("target_id").version; total = bf.merged(d)
+    for g, versions in mv.groupby("target_id"):
+        anchors = [(g, b) for b in SPAN if (g, b) in at and (g, b - MIN) in at]; rows = []
+        vectors = bf.features_for(anchors, total, rel, 60.0)
+        for v in versions.itertuples():
+            if anchors and len(v.weights) == 7 and all(len(w) == 3 * n.get(g, 0) for w in v.weights) and (v.intercepts is None or len(v.intercepts) == 7):
+                hit = sum(bf.predict(v.weights, v.intercepts, x) == at[a] for a, x in zip(anchors, vectors))
+                rows.append((hit, v.trained_at, v.version))
+        out += [(g, r[2], len(anchors), r[0], sum(at[a] == at[g, a[1] - MIN] for a in anchors), r[2] == cur[g], r == max(rows)) for r in rows]
+    return pd.DataFrame(out, columns=["target_id", "version", "n", "class_hits", "no_change_hits", "is_current", "is_best"])

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from jamcast.plans import forecasting, ingest, operation, reports, streams, training, upkeep
+from jamcast.plans import expansion, forecasting, ingest, operation, reports, streams, training, upkeep
 from jamcast.sources import store
 from tests import bruteforce as bf
 from tests import plain_reports as plain
@@ -20,6 +20,8 @@ CASES = [
     (forecasting.forecast_every_minute, plain.every_forecast, ["target_id", "bucket"]),
     (forecasting.forecast_backtest, plain.backtest, ["target_id", "day"]),
     (reports.congestion_waves, plain.waves, ["start_bucket", "origin_id"]),
+    (expansion.model_version_review, plain.review, ["target_id", "version"]),
+    (expansion.corridor_travel_times, plain.drives, ["corridor", "departure"]),
     (training.score_samples, plain.scored, ["target_id", "bucket"]),
     (training.evaluate_current_models, plain.evaluated, ["target_id"]),
     (training.class_confusion_matrix, lambda d: plain.held_out(d).groupby(["target_id", "label", "predicted_class"]).size().rename("n").reset_index(), ["target_id", "label", "predicted_class"]),
@@ -116,7 +118,24 @@ def test_rolling_runs_count_their_samples(spark, folder):
 
 def test_arrival_totals_add_up(spark, folder):
     found = streams.stream_arrival_totals(spark, folder).toPandas().groupby("monitor_id")[["speed_sum", "vehicle_count"]].sum()
-    assert found.equals(bf.live(folder).groupby("monitor_id")[["speed_sum", "vehicle_count"]].sum())
+    assert found.equals(bf.live(folder).groupby("monitor_id")[["speed_sum", "vehicle_count"]].sum().astype("int64"))
+
+
+def test_inferred_relations_find_the_best_partners(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    want = plain.related(folder)
+    assert len(want) > 50
+    assert_same(expansion.inferred_relations(spark, folder).toPandas(), want, ["monitor_id", "related_id"])
+
+
+def test_new_targets_get_lists_and_models(spark, folder, scratch):
+    found = expansion.add_forecast_targets(spark, folder, scratch).toPandas()
+    totals, given = bf.merged(folder), set(bf.relations(folder).target_id)
+    counts = totals.monitor_id.value_counts()
+    assert set(found.target_id) == {m for m in counts.index if m.isascii() and m.isdigit() and len(m) == 4} - given
+    assert all(r.n_train + r.n_test == counts[r.target_id] and r.related[0] == r.target_id for r in found.itertuples())
+    assert {r.target_id for r in store.read_registry(spark, scratch).collect()} == set(found[found.status == "published"].target_id)
+    assert set(spark.read.parquet(f"{scratch}/relations").toPandas().target_id) == set(found.target_id) | given
 
 
 def test_daily_operation(spark, folder, scratch):
