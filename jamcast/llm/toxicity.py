@@ -19,11 +19,8 @@ from jamcast.llm.linear import Examples, Logistic, buckets, fit_logistic, sigmoi
 from jamcast.llm.texts import FOLD_CASE, map_texts
 from jamcast.llm.training_rows import labelled_sample
 
-#: Words that tell which kind of abuse a document marked as toxic holds.
-SEED_TERMS = {
-    "insult": ["idiot", "moron", "loser", "clown", "stupid"],
-    "contempt": ["scum", "trash", "worthless", "pathetic", "disgusting"],
-}
+#: Kinds of toxic text to tell apart where the labels have no categories, and features to do so by.
+KINDS, TELLING = 2, 64
 PREFIXES = range(4, 8)
 TRAINING_ROWS = 20_000
 PENALTY = 0.1
@@ -69,23 +66,51 @@ def fit_chain(examples: Examples, categories: dict[str, np.ndarray], folds: int
     return Chain(list(categories), models)
 
 
+def kinds_of(examples: Examples, toxic: np.ndarray, kinds: int = KINDS) -> dict[str, np.ndarray]:
+    """Splits the toxic rows into ``kinds`` by the telling features that they share.
+
+    Each kind starts from the toxic row that shares least with the kinds before it;
+    a few rounds of averaging and dealing out settle them (spherical k-means).
+    """
+    telling = examples.screened(toxic, TELLING, 4.0)
+    row, column = examples.only(telling)
+    found = np.zeros((examples.n, max(len(telling), 1)))
+    found[row, column] = 1
+    found /= np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1)
+    rows = found[toxic]
+    kind = np.zeros(len(rows), int)
+    if len(rows):
+        centres = rows[[np.argmax(rows @ rows.sum(0))]]
+        while len(centres) < kinds:
+            centres = np.vstack([centres, rows[np.argmin((rows @ centres.T).max(1) - rows.any(1))]])
+        for _ in range(20):
+            kind = np.argmax(rows @ centres.T, axis=1)
+            centres = np.stack([rows[kind == k].sum(0) for k in range(kinds)])
+            centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+    marks = np.full(examples.n, -1)
+    marks[toxic] = kind
+    return {f"kind_{k + 1}": marks == k for k in range(kinds)}
+
+
 def learn_toxicity(
-    documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", most: int = TRAINING_ROWS
+    documents: DataFrame,
+    labels: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    most: int = TRAINING_ROWS,
+    categories: tuple[str, ...] = (),
 ) -> Chain:
     """Learns the chain from documents that ``labels`` marks as ``toxic`` (0 or 1).
 
-    The label is a single flag, so the finer categories are the toxic documents
-    that hold one of the category's seed terms; the flag itself comes last in
-    the chain.  At most ``most`` labelled documents are used.  Without any, all
+    ``categories`` names finer 0/1 columns of ``labels``.  Without any, the toxic
+    documents are split into kinds by their telling words.  The flag itself comes
+    last in the chain.  At most ``most`` labelled documents are used.  Without any, all
     texts get the same even probability.
     """
-    examples, marks = labelled_sample(documents, labels.select(key, "toxic"), words_of, key, text, most)
-    categories = {}
-    for name, terms in SEED_TERMS.items():
-        has = np.zeros(examples.n, bool)
-        has[examples.row[np.isin(examples.column, buckets(t.encode() for t in terms))]] = True
-        categories[name] = has & (marks["toxic"] > 0)
-    return fit_chain(examples, categories | {"toxic": marks["toxic"] > 0})
+    examples, marks = labelled_sample(documents, labels.select(key, *categories, "toxic"), words_of, key, text, most)
+    toxic = marks["toxic"] > 0
+    finer = {name: marks[name] > 0 for name in categories} or kinds_of(examples, toxic)
+    return fit_chain(examples, finer | {"toxic": toxic})
 
 
 def score_toxicity(

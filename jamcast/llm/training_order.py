@@ -55,14 +55,25 @@ class Numbering:
     """Numbers sequences by document key and place, and deals them out to shards."""
 
     first_key: int
+    documents: int
     per_document: int
-    size: int
     shards: int
     key: int
 
+    @classmethod
+    def of(cls, first_key: int, last_key: int, per_document: int, shards: int, key: int) -> Numbering:
+        """Numbers stay below 2 ** 62.  Where keys are spread wider than that allows,
+        they are folded; sequences that then share a number get neighbouring places."""
+        return cls(first_key, min(last_key - first_key + 1, (1 << 62) // per_document), per_document, shards, key)
+
+    @property
+    def size(self) -> int:
+        return self.documents * self.per_document
+
     def places(self, keys: np.ndarray, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Permuted number and shard."""
-        found = permuted((keys - self.first_key) * self.per_document + sequences, self.size, self.key)
+        document = (keys.astype(np.uint64) - np.uint64(self.first_key % (1 << 64))) % np.uint64(self.documents)
+        found = permuted(document.astype(np.int64) * self.per_document + sequences, self.size, self.key)
         width = -(-self.size // self.shards)
         return found, found // width
 
@@ -93,14 +104,17 @@ def materialise_order(
     and a newline.  A document ends with the end-of-text id, which also fills its
     last sequence, so a null or empty text is one such sequence.  Keys are
     integers; rows with a null key are left out, and sequences of a repeated key
-    share their permuted number and get neighbouring slots.
+    share their permuted number and get neighbouring slots.  A vocabulary whose ids
+    do not fit 16 bits is an error.
     """
     ranks = vocabulary(ranks_path)
+    if encoding(ranks).max_token_value >= 1 << 16:
+        raise ValueError("the vocabulary has ids above 65535, which do not fit the shards' 16 bits")
     documents = documents.where(F.col(key).isNotNull())
     counts = count_sequences(documents, key, text, length, ranks).checkpoint()
     total = counts.agg(F.sum("sequences"), F.min(key), F.max(key), F.max("sequences")).first()
     n, first_key, last_key, most = (x or 0 for x in total)
-    numbering = Numbering(first_key, max(most, 1), (last_key - first_key + 1) * max(most, 1), n // shard_sequences + 1, seed)
+    numbering = Numbering.of(first_key, last_key, max(most, 1), n // shard_sequences + 1, seed)
 
     @F.pandas_udf("number long, shard long")
     def place(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -123,11 +137,11 @@ def materialise_order(
                 keys = np.repeat(part.column(key).to_numpy(), sizes)
                 within = np.concatenate([np.arange(s) for s in sizes])
                 number, shard = numbering.places(keys, within)
-                columns = [pa.array(x) for x in (shard, number, within)] + [pa.array(rows, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["shard", "number", "sequence", "ids"])
+                columns = [pa.array(x) for x in (shard, number, keys, within)] + [pa.array(rows, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "number", "document", "sequence", "ids"])
 
-    sequences = documents.select(key, text).mapInArrow(cut, "shard long, number long, sequence long, ids binary")
-    ordered = sequences.repartition(numbering.shards, "shard").sortWithinPartitions("shard", "number", "ids")
+    sequences = documents.select(key, text).mapInArrow(cut, "shard long, number long, document long, sequence long, ids binary")
+    ordered = sequences.repartition(numbering.shards, "shard").sortWithinPartitions("shard", "number", "document", "sequence", "ids")
     ordered.select("shard", F.col("ids").cast("string")).write.partitionBy("shard").text(path)
 
     each = counts.withColumn("sequence", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sequences") - 1)))

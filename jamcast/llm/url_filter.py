@@ -9,6 +9,8 @@ learned from a small table of labelled addresses.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -28,37 +30,8 @@ RULES = {
     "com/de/": "block",
 }
 
-#: Made-up addresses of the kinds of site that a text corpus leaves out: gambling, pills, adult, spam, advertising.
-BLOCKED_URLS = """
-http://casino-royal.example/slots  https://www.online-casino.example/en/1  http://blog.casino-bonus.example/win
-http://win-casino.example/jackpot  https://best-bets.example/odds  http://free-bets-now.example/en/7
-https://m.sports-bets.example/live  http://betting-win.example/tips  http://poker-win.example/table
-http://cheap-meds.example/order  https://www.pills-online.example/buy  http://cheap-pills-shop.example/de/4
-http://diet-pills.example/offer  https://pharma-cheap.example/pills  http://adult-video.example/watch
-https://blog.adult-chat.example/en/12  http://m.adult-x-free.example/free  http://xxx-tube.example/adult
-http://free-xxx.example/cams  http://blog.spam-links.example/list  https://link-farm.example/spam
-http://seo-spam.example/page  http://farm-links.example/en/3  https://content-farm.example/spam
-http://m.ads-server.example/click  https://track-ads.example/pixel  http://click-track.example/ads
-http://ad-track.example/en/55  https://www.banner-ads.example/track  http://free-win.example/prize
-http://cheap-loans.example/apply  http://payday-cheap.example/loan  https://free-spins.example/casino
-http://replica-cheap.example/watches  http://crypto-win.example/free  https://blog.hot-adult.example/x
-""".split()
-
-#: Made-up addresses of ordinary sites.
-ALLOWED_URLS = """
-https://www.thetimes.example/en/448  http://blog.gardening.example/de/32.html  https://library.example/catalog
-https://museum.example/en/19  http://m.weather.example/fr/878  https://www.university.example/research/
-https://city-council.example/news/2021  http://science-today.example/en/163  https://recipes.example/soup
-http://www.history-notes.example/es/245  https://blog.travel.example/en/65  https://health-service.example/advice
-http://school.example/lessons/3  https://www.railway.example/timetable  http://chess-club.example/games
-https://the-herald.example/world  http://open-source.example/docs/install  https://m.cinema.example/reviews
-https://bird-watch.example/en/12  http://www.poetry.example/fr/9  https://law-review.example/articles
-http://maths-forum.example/thread/55  https://blog.kitchen.example/de/408  https://radio.example/programme
-http://local-theatre.example/en/7  https://www.hospital.example/visit  https://encyclopedia.example/wiki/River
-http://blog.astronomy.example/en/542  https://music-school.example/es/71  http://www.farmers-market.example/en/4
-https://language-learning.example/en/925  http://mountain-club.example/routes  https://tech-notes.example/en/15
-http://the-tribune.example/sport  https://www.parliament.example/debates  https://blog.painting.example/fr/30
-""".split()
+#: Labelled addresses to learn from: a verdict, a tab and an address on each line.
+LABELLED_URLS = Path(__file__).with_name("labelled_urls.tsv")
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
@@ -83,13 +56,24 @@ def split_url(url: str) -> tuple[str, str]:
     return host, slash + path
 
 
-def learn_urls(blocked: Iterable[str] = BLOCKED_URLS, allowed: Iterable[str] = ALLOWED_URLS) -> Logistic:
-    """Log odds that an address is to be blocked."""
-    urls = [*blocked, *allowed]
-    label = np.arange(len(urls)) < len(urls) - len([*allowed])
+def labelled_urls(path: str | Path = LABELLED_URLS) -> list[tuple[str, str]]:
+    """Verdict and address of each line of a labelled table."""
+    return [tuple(line.split("\t")) for line in Path(path).read_text().splitlines() if line]
+
+
+def learn_urls(labelled: Iterable[tuple[str, str]] | None = None, share: float = 0.25) -> Logistic:
+    """Log odds that an address is to be blocked, from verdicts (``block``, ``allow``) and addresses.
+
+    ``share`` is the share of all addresses expected to be unwanted; the labelled table
+    may hold more.  It decides about addresses that look like none in the table.
+    """
+    verdicts, urls = zip(*(labelled_urls() if labelled is None else labelled))
     found = [grams(*split_url(u)) for u in urls]
     examples = Examples.of(np.array([len(x) for x in found]), np.concatenate(found))
-    return fit_logistic(examples, label, penalty=0.3, most=8192, least_z=0.0)
+    block = np.array(verdicts) == "block"
+    model = fit_logistic(examples, block, penalty=0.3, most=8192, least_z=0.0)
+    held = (block.sum() + 0.5) / (len(block) + 1)
+    return replace(model, bias=model.bias + float(np.log(share / (1 - share)) - np.log(held / (1 - held))))
 
 
 def fitting_rule(host: str, path: str, rules: dict[str, dict[str, str]]) -> str | None:

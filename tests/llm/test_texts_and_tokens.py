@@ -135,3 +135,13 @@ def test_shards_hold_every_sequence_in_order(odd_documents, no_documents, scratc
             own = ids[r.doc_id][r.sequence * 32 : r.sequence * 32 + 32]
             data = shards[r.shard][r.position * 65 : r.position * 65 + 64]
             assert np.frombuffer(data, "<u2").tolist() == own + [50256] * (32 - len(own))
+
+
+def test_order_of_widely_spread_ids(spark, scratch):
+    ids = [-(2**63), -5, 0, 7, 2**40, 2**62, 2**63 - 1]
+    rows = spark.createDataFrame([(i, prose(n, 40 * n)) for n, i in enumerate(ids)], "doc_id long, text string")
+    placed = training_order.materialise_order(rows, f"{scratch}/wide", seed=3, length=16).toPandas()
+    assert sorted(placed.slot) == list(range(len(placed))) and set(placed.doc_id) == set(ids)
+    numbering = training_order.Numbering.of(ids[0], ids[-1], 9, 4, 3)
+    number, shard = numbering.places(np.array(ids), np.zeros(len(ids), int))
+    assert number.min() >= 0 and 0 <= shard.min() <= shard.max() < 4
