@@ -6,9 +6,10 @@ windows are counted; Spark's ROLLUP then adds up their shorter prefixes, which
 gives the count of every phrase of one to five words.
 
 A first pass over the texts counts words and word pairs in a table of fixed
-size by hash.  A phrase cannot be frequent unless all its words and pairs are,
-so a window ends where a cell stays below the least count.  Cells hold at least
-the true count, so no frequent phrase is lost, whatever the size of the table.
+size by hash, a second one longer phrases made of frequent pairs.  A phrase cannot
+be frequent unless all its parts are, so a window ends where a cell stays below
+the least count.  Cells hold at least the true count, so no frequent phrase is
+lost, whatever the size of the tables.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ _WINDOW = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
 class _Words:
-    """The words of some texts as numbers, with the cells of words and pairs in the count table."""
+    """The words of some texts as numbers, and the cells of phrases in a count table."""
 
-    def __init__(self, langs: list[str], texts: list[bytes], bits: int):
+    def __init__(self, langs: list[str], texts: list[bytes]):
         tokens, sizes = [], []
         for text in texts:
             found = [w for w in text.translate(_FOLD).replace(b"\n", b" \n ").split(b" ") if w]
@@ -44,37 +45,70 @@ class _Words:
         self.words = words.dictionary
         self.codes = words.indices.to_numpy().astype(np.int64)
         known = self.words.to_pylist()
-        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in known], np.uint64)
+        self.hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in known], np.uint64)[self.codes]
         self.langs, of_text = np.unique(np.array(langs, dtype=object), return_inverse=True)
         self.lang = np.repeat(of_text, sizes)
-        seeds = np.array([xxhash.xxh3_64_intdigest(x) for x in self.langs], np.uint64)
+        self.seeds = np.array([xxhash.xxh3_64_intdigest(x) for x in self.langs], np.uint64)
         self.is_word = self.codes != known.index(_BREAK)
-        self.is_pair = np.append(self.is_word[:-1] & self.is_word[1:], False)
-        shift = np.uint64(64 - bits)
-        own = (hashes[self.codes] ^ seeds[self.lang]) * np.uint64(0x9E3779B97F4A7C15)
-        after = np.append(hashes[self.codes[1:]], np.uint64(0))
-        self.word_cells = (own >> shift).astype(np.int64)
-        self.pair_cells = (((own ^ after) * np.uint64(0xC2B2AE3D27D4EB4F)) >> shift).astype(np.int64)
 
-
-def _slices(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[_Words]:
+    def cells(self, bits: int) -> Iterator[np.ndarray]:
+        """For 1 to LONGEST words, the cell of the phrase that begins at each position."""
+        mixed = self.seeds[self.lang]
+        for k in range(LONGEST):
+            following = np.append(self.hashes[k:], np.zeros(min(k, len(self.hashes)), np.uint64))
+            mixed = (mixed ^ following) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
+            yield (mixed >> np.uint64(64 - bits)).astype(np.int64)
+
+    def lengths(self, bits: int, short: np.ndarray, longer: np.ndarray | None = None) -> np.ndarray:
+        """How many words from each position on can belong to one frequent phrase.
+
+        ``short`` marks the frequent cells of words and pairs, ``longer`` those of the rest.
+        """
+        length = np.zeros(len(self.codes), np.int8)
+        for k, cells in enumerate(self.cells(bits)):
+            if k == 0:
+                word = open_ = self.is_word & short[cells]
+            elif k == 1:
+                pair = open_ = word & np.append(word[1:], False) & short[cells]
+            else:
+                open_ = open_ & np.append(pair[k - 1 :], np.zeros(min(k - 1, len(pair)), bool))
+                if longer is not None:
+                    open_ &= longer[cells]
+            length += open_
+        return length
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[_Words]:
     for batch in batches:
         for part, texts in in_slices(batch, "text", 2 << 20):
-            yield _Words(part.column("lang").to_pylist(), texts, bits)
+            yield _Words(part.column("lang").to_pylist(), texts)
+
+
+def _marks(cells: bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(cells, np.uint8)).view(bool)
 
 
-def frequent_cells(texts: DataFrame, min_count: int, bits: int) -> bytes:
+def frequent_cells(texts: DataFrame, min_count: int, bits: int, short: bytes | None = None) -> bytes:
     """A bit for each cell of the hashed count table that reaches ``min_count``.
 
+    Counts words and pairs or, given the frequent cells of these, longer phrases.
     Tasks count into a table of ``2 ** bits`` bytes, where counts stop at
     ``min_count``; the result has an eighth of that, whatever the input.
     """
+    shared = texts.sparkSession.sparkContext.broadcast(short)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << bits, np.uint8 if min_count < 256 else np.uint32)
-        for words in _slices(batches, bits):
-            cells = np.concatenate([words.word_cells[words.is_word], words.pair_cells[words.is_pair]])
-            cells, n = np.unique(cells, return_counts=True)
+        marked = _marks(shared.value) if shared.value else None
+        for words in _slices(batches):
+            if marked is None:
+                length = words.is_word + (words.is_word & np.append(words.is_word[1:], False)).astype(np.int8)
+            else:
+                length = words.lengths(bits, marked)
+            sizes = range(1, 3) if marked is None else range(3, LONGEST + 1)
+            found = [cells[length >= k] for k, cells in enumerate(words.cells(bits), 1) if k in sizes]
+            cells, n = np.unique(np.concatenate(found), return_counts=True)
             table[cells] = np.minimum(table[cells] + n, min_count)
         found = np.flatnonzero(table)
         for start in range(0, len(found), 1 << 20):
@@ -89,28 +123,20 @@ def frequent_cells(texts: DataFrame, min_count: int, bits: int) -> bytes:
         yield pa.RecordBatch.from_pydict({"cells": pa.array([np.packbits(marked).tobytes()], pa.binary())})
 
     cells = texts.mapInArrow(count, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n"))
-    packed = cells.where(F.col("n") >= min_count).select("cell").coalesce(1).mapInArrow(pack, "cells binary").first()
+    packed = cells.where(F.col("n") >= min_count).select("cell").repartition(1).mapInArrow(pack, "cells binary").first()
     return bytes(packed[0]) if packed else bytes(1 << bits >> 3)
 
 
-def longest_windows(texts: DataFrame, cells: bytes, bits: int) -> DataFrame:
+def longest_windows(texts: DataFrame, short: bytes, longer: bytes, bits: int) -> DataFrame:
     """``lang``, the window columns and ``n``, counted within each slice of a task's texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(cells)
+    shared = texts.sparkSession.sparkContext.broadcast((short, longer))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.unpackbits(np.frombuffer(shared.value, np.uint8)).view(bool)
-        for words in _slices(batches, bits):
-            frequent = words.is_word & marked[words.word_cells]
-            pairs = np.append(words.is_pair & marked[words.pair_cells] & frequent, [False] * LONGEST)
-            pairs[: len(frequent) - 1] &= frequent[1:]
-            starts = np.flatnonzero(words.is_word)
-            follows = frequent[starts]
-            length = follows.astype(np.int8)
-            for k in range(LONGEST - 1):
-                follows = follows & pairs[starts + k]
-                length += follows
+        marked = [_marks(cells) for cells in shared.value]
+        for words in _slices(batches):
+            length = words.lengths(bits, *marked)
             for size in range(LONGEST + 1):
-                yield from counted(words, starts[length == size], size)
+                yield from counted(words, np.flatnonzero(words.is_word & (length == size)), size)
 
     def counted(words: _Words, starts: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
         """The distinct windows of ``size`` words that begin at ``starts``."""
@@ -157,8 +183,9 @@ def collocations(documents: DataFrame, min_count: int = 100, top: int = 2000, bi
     score, then ``a``, both descending, then by the phrase's bytes.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    cells = frequent_cells(texts, min_count, bits)
-    phrases = count_phrases(longest_windows(texts, cells, bits), min_count).checkpoint()
+    short = frequent_cells(texts, min_count, bits)
+    longer = frequent_cells(texts, min_count, bits, short)
+    phrases = count_phrases(longest_windows(texts, short, longer, bits), min_count).checkpoint()
     longer = phrases.where("size > 2").withColumn("w", F.split("phrase", " "))
     inner = [F.array_join(F.slice("w", at, F.col("size") - 1), " ") for at in (1, 2)]
     covered = longer.select("lang", F.explode(F.array(*inner)).alias("phrase"), "f").distinct()
