@@ -128,20 +128,32 @@ def frequent_cells(texts: DataFrame, min_count: int, bits: int, short: bytes | N
 
 
 def longest_windows(texts: DataFrame, short: bytes, longer: bytes, bits: int) -> DataFrame:
-    """``lang``, the window columns and ``n``, counted within each slice of a task's texts."""
+    """``lang``, the window columns and ``n``, counted within each task as far as memory allows."""
     shared = texts.sparkSession.sparkContext.broadcast((short, longer))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = [_marks(cells) for cells in shared.value]
+        marked, found, limit = [_marks(cells) for cells in shared.value], [], 400_000
         for words in _slices(batches):
             length = words.lengths(bits, *marked)
             for size in range(LONGEST + 1):
-                yield from counted(words, np.flatnonzero(words.is_word & (length == size)), size)
-
-    def counted(words: _Words, starts: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+                found += counted(words, np.flatnonzero(words.is_word & (length == size)), size)
+            if sum(part.num_rows for part in found) > limit:
+                found = added_up(found)
+                if found[0].num_rows > limit // 2:
+                    yield from found[0].to_batches()
+                    found = []
+        if found:
+            yield from added_up(found)[0].to_batches()
+
+    def added_up(parts: list[pa.Table]) -> list[pa.Table]:
+        """The same windows with each one's counts in one row."""
+        names = ["lang", *_WINDOW]
+        return [pa.concat_tables(parts).group_by(names).aggregate([("n", "sum")]).rename_columns([*names, "n"])]
+
+    def counted(words: _Words, starts: np.ndarray, size: int) -> list[pa.Table]:
         """The distinct windows of ``size`` words that begin at ``starts``."""
         if not len(starts):
-            return
+            return []
         group = words.lang[starts]
         for k in range(size):
             group = np.unique(group, return_inverse=True)[1] * len(words.words) + words.codes[starts + k]
@@ -150,7 +162,7 @@ def longest_windows(texts: DataFrame, short: bytes, longer: bytes, bits: int) ->
         langs = pa.array(words.langs.tolist(), pa.string()).take(pa.array(words.lang[first]))
         window = [words.words.take(pa.array(words.codes[first + k])).cast(pa.string()) for k in range(size)]
         window += [pa.array([""] * len(n), pa.string())] * (LONGEST - size)
-        yield pa.RecordBatch.from_arrays([langs, *window, pa.array(n, pa.int64())], ["lang", *_WINDOW, "n"])
+        return [pa.table([langs, *window, pa.array(n, pa.int64())], names=["lang", *_WINDOW, "n"])]
 
     return texts.mapInArrow(run, f"lang string, {', '.join(f'{w} string' for w in _WINDOW)}, n long")
 
@@ -158,7 +170,9 @@ def longest_windows(texts: DataFrame, short: bytes, longer: bytes, bits: int) ->
 def count_phrases(windows: DataFrame, min_count: int) -> DataFrame:
     """``lang, phrase, size`` and ``f`` for phrases with at least ``min_count``
     occurrences; the row of size 0 holds the number of all words of its language."""
-    counted = windows.rollup("lang", *_WINDOW).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
+    # ROLLUP makes a row for each column, so equal windows are added up before it.
+    whole = windows.groupBy("lang", *_WINDOW).agg(F.sum("n").alias("n"))
+    counted = whole.rollup("lang", *_WINDOW).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
     size = LONGEST - F.bit_count("level")
     kept = (F.col("size") == 0) | (F.element_at(F.array(*_WINDOW), F.greatest("size", F.lit(1))) != "") & (F.col("f") >= min_count)
     words = F.slice(F.array(*_WINDOW), 1, F.col("size"))
