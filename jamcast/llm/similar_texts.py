@@ -19,7 +19,8 @@ shingles that bounds the number of shingles found in only one of them.
   have, for instance because of a common passage.  Sets that share only one or
   two of the remaining keys need no further look.
 * **Exact check.**  The candidates that hang together are brought together, in
-  blocks of bounded size, and their true overlaps are counted.
+  blocks of bounded size, and their true overlaps are counted.  Sets that a first
+  block has connected are not compared with each other again.
 
 Equal sets count as one throughout, and a group of any size is described by the
 links of a spanning tree, so neither copies nor near copies are ever paired off.
@@ -284,22 +285,24 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def checked_links(candidates: DataFrame, documents: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """True links (``a``, ``b``) among sets that hang together by index keys.
+def compared(members: DataFrame, documents: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """True links (``a``, ``b``) between the sets marked ``lead`` and all others of their ``root``.
 
-    ``candidates`` has ``node``, ``root`` (of the sets that hang together),
-    ``n_shingles`` and the key of a document with that set.  Small groups share a
-    task; a large one is cut into blocks, and each two blocks meet in a task.
+    Small groups share a task.  Large ones are cut into blocks, and each block of
+    leading sets meets every other block of its group in a task.
     """
-    sizes = candidates.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    tasks = candidates.agg(F.ceil(F.coalesce(F.sum("n_shingles"), F.lit(0)) / BLOCK_SHINGLES) + 1).first()[0]
-    placed = candidates.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    with_text = documents.select(key, text).join(placed.select(key, "node", "root", "blocks", "block"), key)
+    leading, others = (F.ceil(F.sum(F.when(of, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES) for of in (F.col("lead"), ~F.col("lead")))
+    sizes = members.groupBy("root").agg(leading.alias("leading"), others.alias("others")).where("leading > 0")
+    tasks = members.agg(F.ceil(F.coalesce(F.sum("n_shingles"), F.lit(0)) / BLOCK_SHINGLES) + 1).first()[0]
+    block = F.expr("if(lead, pmod(xxhash64(node), leading), leading + pmod(xxhash64(node), others))")
+    placed = members.join(sizes, "root").withColumn("block", block).withColumn("alone", F.expr("leading + others = 1"))
+    with_text = documents.select(key, text).join(placed.select(key, "node", "root", "lead", "leading", "others", "alone", "block"), key)
     found = map_texts(with_text, text, {"codes": pa.binary()}, lambda: lambda data: (shingles(data, words).tobytes(),))
-    met = found.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    partners = F.expr("sequence(0L, if(lead, leading + others, leading) - 1)")
+    met = found.withColumn("other", F.explode(partners)).where("alone or other <> block")
     pair = [F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q")]
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks))).otherwise(F.xxhash64("root", "p", "q"))
-    met = met.select("node", "root", "codes", "blocks", *pair).withColumn("task", task).drop("blocks")
+    task = F.when(F.col("alone"), F.pmod(F.xxhash64("root"), F.lit(tasks))).otherwise(F.xxhash64("root", "p", "q"))
+    met = met.select("node", "root", "codes", "alone", *pair).withColumn("task", task).drop("alone")
 
     def run(rows: pa.Table) -> pa.Table:
         root, node, p, q = (rows.column(c).to_numpy() for c in ("root", "node", "p", "q"))
@@ -319,6 +322,27 @@ def checked_links(candidates: DataFrame, documents: DataFrame, key: str, text: s
     return met.groupBy("task").applyInArrow(run, "a long, b long")
 
 
+def checked_links(candidates: DataFrame, documents: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """True links (``a``, ``b``) that connect all similar sets among those that hang together by index keys.
+
+    ``candidates`` has ``node``, ``root`` (of the sets that hang together),
+    ``n_shingles`` and the key of a document with that set.  All sets of a large group
+    first meet one block of them, which connects most of a group of near copies.
+    Only the sets outside its largest connected part then need to meet all others.
+    """
+    sizes = candidates.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    members = candidates.join(sizes, "root").withColumn("lead", F.expr("pmod(xxhash64(node, 1), blocks) = 0"))
+    links = compared(members, documents, key, text, words, percent).checkpoint()
+    large = members.where("blocks > 1").select(key, "node", "root", "n_shingles")
+    if large.isEmpty():
+        return links
+    parts = connected(links.join(large.select(F.col("node").alias("a")), "a", "left_semi")).withColumnRenamed("root", "part")
+    large = large.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    largest = large.groupBy("root", "part").count().groupBy("root").agg(F.max(F.struct("count", "part")).alias("largest"))
+    rest = large.join(largest, "root").withColumn("lead", F.expr("part <> largest.part")).drop("part", "largest")
+    return links.union(compared(rest, documents, key, text, words, percent))
+
+
 def group_similar(
     documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = SIMILARITY
 ) -> DataFrame:

@@ -62,6 +62,17 @@ def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     assert found(docs) == all_pairs(rows)
 
 
+def test_large_groups_of_near_copies_around_a_common_passage(spark, monkeypatch):
+    """Most sets hang together by the passage; near copies and unlike texts are mixed among them."""
+    monkeypatch.setattr(similar_texts, "BLOCK_SHINGLES", 3000)
+    passage, base = prose(7100, 150), prose(7200, 80)
+    rows = [f"{edited(base, i % 9, i)} {passage}" for i in range(120)]
+    rows += [f"{prose(8000 + i // 2, 60)} {passage} {'end' * (i % 2)}" for i in range(80)]
+    random.Random(2).shuffle(rows)
+    rows = [*enumerate(rows)]
+    assert found(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)) == all_pairs(rows)
+
+
 def test_groups_take_odd_rows(odd_documents, no_documents):
     assert found(no_documents) == {}
     assert found(odd_documents) == all_pairs([r[:2] for r in odd_rows()])
