@@ -20,8 +20,8 @@ def parse_minute_text(text: Column | str) -> Column:
     ok = t.rlike(_MINUTE_TEXT)
     day_text = F.regexp_extract(t, _MINUTE_TEXT, 1)
     day = F.try_to_date(day_text, "yyyy-MM-dd")
-    hh = F.regexp_extract(t, _MINUTE_TEXT, 2).cast("int")
-    mm = F.regexp_extract(t, _MINUTE_TEXT, 3).cast("int")
+    hh = F.regexp_extract(t, _MINUTE_TEXT, 2).try_cast("int")
+    mm = F.regexp_extract(t, _MINUTE_TEXT, 3).try_cast("int")
     valid = ok & day.isNotNull() & (F.date_format(day, "yyyy-MM-dd") == day_text) & (hh < 24) & (mm < 60)
     return F.when(
         valid,

@@ -82,8 +82,10 @@ def minutes_between(later: Column | str, earlier: Column | str) -> Column:
     return ((F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(MINUTE_US)).cast("bigint")
 
 
-def utc_micros(when: str | datetime.datetime) -> int:
-    """Epoch microseconds of a UTC time given as text or a ``datetime``."""
+def utc_micros(when: str | datetime.datetime | int) -> int:
+    """Epoch microseconds of a UTC time given as text, a ``datetime`` or such a number."""
+    if isinstance(when, int):
+        return when
     if isinstance(when, str):
         when = datetime.datetime.fromisoformat(when.strip())
     if when.tzinfo is None:
@@ -92,6 +94,6 @@ def utc_micros(when: str | datetime.datetime) -> int:
     return delta // datetime.timedelta(microseconds=1)
 
 
-def utc_timestamp(when: str | datetime.datetime) -> Column:
+def utc_timestamp(when: str | datetime.datetime | int) -> Column:
     """A literal UTC timestamp, e.g. ``utc_timestamp("2026-03-04 23:59")``."""
     return F.timestamp_micros(F.lit(utc_micros(when)))

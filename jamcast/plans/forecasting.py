@@ -30,12 +30,21 @@ def parse_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.parse_requests(tables.forecast_requests(spark, data_dir), tables.monitor_relations(spark, data_dir))
 
 
+def requested_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored totals from the first minute that any request needs to the last;
+    nothing else is read from the topic."""
+    minute = F.unix_micros("bucket")
+    span = parse_forecast_requests(spark, data_dir).where(F.col("status") == fc.OK).agg(F.min(minute), F.max(minute)).first()
+    first, last = (at or 0 for at in span)
+    return stored_totals(spark, data_dir, (first - ft.LAGS * MINUTE_US, last))
+
+
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors for each distinct requested target and minute."""
     req = parse_forecast_requests(spark, data_dir).where(F.col("status") == fc.OK)
     anchors = req.select("target_id", "bucket").distinct()
     return ft.lag_features(
-        anchors, stored_totals(spark, data_dir), tables.monitor_relations(spark, data_dir), fill=ft.FORECAST_FILL
+        anchors, requested_totals(spark, data_dir), tables.monitor_relations(spark, data_dir), fill=ft.FORECAST_FILL
     ).select("target_id", "bucket", "features", "n_missing")
 
 
@@ -61,7 +70,7 @@ def forecast_congestion(spark: SparkSession, data_dir: str, root: str | None = N
     and the forecasts table is kept there from run to run.
     """
     versions = store.read_registry(spark, root) if root else tables.model_versions(spark, data_dir)
-    answers = _answer(spark, data_dir, stored_totals(spark, data_dir), versions).persist()
+    answers = _answer(spark, data_dir, requested_totals(spark, data_dir), versions).persist()
     store_forecasts(answers, root or store.run_table(spark, "forecast"), time.time_ns())
     return answers.select(*ANSWER_COLUMNS)
 
@@ -69,7 +78,7 @@ def forecast_congestion(spark: SparkSession, data_dir: str, root: str | None = N
 def forecast_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts table after all requests: one row per target and minute,
     the latest submitted request's."""
-    answers = _answer(spark, data_dir, stored_totals(spark, data_dir), tables.model_versions(spark, data_dir))
+    answers = _answer(spark, data_dir, requested_totals(spark, data_dir), tables.model_versions(spark, data_dir))
     root = store.run_table(spark, "forecast_store")
     latest = fc.latest_per_minute(answers)
     store.upsert_forecasts(latest, root, write_id=1)
