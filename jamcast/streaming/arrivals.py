@@ -69,14 +69,7 @@ def start_arrival_totals(raw: DataFrame, root: str, trigger: dict | None = None)
         if batch_id:
             # A minute may span several micro-batches: go on from what earlier ones stored.
             before = store.read_totals(spark, f"{root}/totals", before=batch_id)
-            before = before.select("monitor_id", "bucket", "day", F.col("speed_sum").alias("s"), F.col("vehicle_count").alias("n"))
-            new = new.join(before, ["monitor_id", "bucket", "day"], "left").select(
-                "monitor_id",
-                "bucket",
-                (F.col("speed_sum") + F.coalesce("s", F.lit(0))).alias("speed_sum"),
-                (F.col("vehicle_count") + F.coalesce("n", F.lit(0))).alias("vehicle_count"),
-                "day",
-            )
+            new = tt.sum_totals(new, before)
         store.upsert_totals(new, f"{root}/totals", batch_id)
 
     records = first_deliveries(rd.parse_records(timed, keep_value="none"))

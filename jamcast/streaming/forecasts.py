@@ -21,7 +21,7 @@ from jamcast.operators import forecasting as fc
 from jamcast.operators import totals as tt
 from jamcast.operators.pairing import for_every
 from jamcast.sources import store
-from jamcast.streaming.ingest import run, stream_records, stream_totals
+from jamcast.streaming.ingest import run_totals
 
 FORECAST_SCHEMA = (
     "target_id STRING, bucket TIMESTAMP, predicted_class INT, is_clear BOOLEAN, version STRING, write_id BIGINT"
@@ -33,12 +33,12 @@ CLASSES_SCHEMA = (
 
 
 def start_minute_classes(raw: DataFrame, root: str, trigger: dict | None = None):
-    """Keep per-minute mean speed, class and verdict current in ``<root>/classes``."""
+    """Keep per-minute mean speed, class and verdict current in ``<root>/classes``, from ``<root>/totals``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.upsert(tt.with_classes(batch).drop("speed_sum"), f"{root}/classes", batch_id, ["day"])
 
-    return run(stream_totals(stream_records(raw)), sink, f"{root}/_checkpoints/classes", trigger)
+    return run_totals(raw, root, "classes", trigger, sink)
 
 
 def minute_classes_view(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +56,6 @@ def start_forecasts(raw: DataFrame, relations: DataFrame, versions: DataFrame, r
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        store.upsert_totals(batch, f"{root}/totals", batch_id)
         changed = batch.select("bucket").distinct()
         first, last = batch.agg(*[F.coalesce(f("day"), F.current_date()) for f in (F.min, F.max)]).first()
         # The forecasts that follow need the three minutes before a changed one and the two after it.
@@ -83,7 +82,7 @@ def start_forecasts(raw: DataFrame, relations: DataFrame, versions: DataFrame, r
         store.upsert(out, f"{root}/forecasts", batch_id, [])
         batch.unpersist()
 
-    return run(stream_totals(stream_records(raw)), sink, f"{root}/_checkpoints/forecasts", trigger)
+    return run_totals(raw, root, "forecasts", trigger, sink)
 
 
 def forecasts_view(spark: SparkSession, root: str) -> DataFrame:

@@ -1,30 +1,31 @@
 """Streaming ingest of the speed topic.
 
-The stream applies the same record classification as batch ingest, removes
-redelivered copies with a watermark-bounded de-duplication state, and keeps
-one-minute tumbling totals per monitor in the state store.  Late data
-allowance is 60 seconds of event time: the watermark is the newest time seen
-minus 60 seconds, and a record is left out only when its window had already
-closed under the watermark of an earlier micro-batch, so its time is more than
-60 seconds behind the newest time seen in earlier micro-batches.  A closed
-window is never reopened by a late record, so an emitted running total is
-never replaced by a partial one.
-Running totals are emitted in update mode and upserted by ``foreachBatch``:
-each micro-batch is a write of its own, numbered by the batch, and readers keep
+Each micro-batch is classified, freed of redelivered copies and summed up like a batch
+ingest, so that even one that holds a whole topic needs no more memory.  Its totals
+are added to those stored by earlier micro-batches.  Late data allowance is 60
+seconds of event time: a minute closes once a record was seen that is more than 60
+seconds younger than its end, and later micro-batches leave out its records.  So only
+the record keys of open minutes are kept between micro-batches, to tell copies.
+Each micro-batch is a write of its own, numbered by the batch, and readers keep
 the latest write of each key, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.functions.time import utc_day
+from jamcast.functions.time import MINUTE_US, floor_minute
 from jamcast.operators import readings as rd
 from jamcast.operators import totals as tt
 from jamcast.sources import store
 
 WATERMARK = "60 seconds"
+LATE_US = 60_000_000
+SEEN_SCHEMA = "topic_partition INT, msg_offset BIGINT, ts TIMESTAMP, write_id BIGINT"
 
 
 def stream_records(raw: DataFrame, watermark: str = WATERMARK) -> DataFrame:
@@ -37,20 +38,42 @@ def stream_records(raw: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     return parsed.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(rd.RECORD_KEY)
 
 
-def stream_totals(records: DataFrame, step: str = "1 minute") -> DataFrame:
-    """Running totals per monitor and epoch-aligned tumbling window."""
-    valid = records.where(F.col("reason").isNull())
-    return (
-        valid.groupBy("monitor_id", F.window("ts", step).alias("w"))
-        .agg(F.sum("speed").cast("bigint").alias("speed_sum"), F.count(F.lit(1)).alias("vehicle_count"))
-        .select(
-            "monitor_id",
-            F.col("w.start").alias("bucket"),
-            "speed_sum",
-            "vehicle_count",
-            utc_day(F.col("w.start")).alias("day"),
-        )
-    )
+def add_totals(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Adds the records of a micro-batch to the totals in ``<root>/totals``.
+
+    ``<root>/seen`` holds, for each micro-batch, the records of minutes open after it.
+    Returns the totals that changed.
+    """
+    spark = batch.sparkSession
+    closes = F.unix_micros(floor_minute("ts")) + MINUTE_US + LATE_US
+    seen = batch.select(*rd.RECORD_KEY, "ts")
+    newest = F.max(F.unix_micros("ts"))
+    if batch_id:
+        before = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/seen").where(F.col("write_id") == batch_id - 1)
+        before = before.drop("write_id")
+        closed = before.agg(newest).first()[0] or 0
+        batch = batch.where(closes > closed).join(before, rd.RECORD_KEY, "left_anti")
+        seen = seen.unionByName(before)
+    new = tt.speed_totals(rd.readings(batch))
+    if batch_id:
+        first = datetime.datetime.fromtimestamp((closed - MINUTE_US - LATE_US) // 1_000_000, datetime.timezone.utc)
+        stored = store.read_totals(spark, f"{root}/totals", (first.date(), datetime.date.max), before=batch_id)
+        new = tt.sum_totals(new, stored)
+    store.upsert_totals(new, f"{root}/totals", batch_id)
+    last = seen.agg(newest).first()[0] or 0
+    store.upsert(seen.where(closes > last).distinct(), f"{root}/seen", batch_id, [])
+    return store.read_write(spark, f"{root}/totals", batch_id).select(*tt.TOTALS_COLUMNS)
+
+
+def run_totals(raw: DataFrame, root: str, name: str, trigger: dict | None, sink: Callable | None = None):
+    """Keeps ``<root>/totals`` current and hands what changed to ``sink`` with the batch's number."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        changed = add_totals(batch, root, batch_id)
+        if sink:
+            sink(changed, batch_id)
+
+    return run(raw, add, f"{root}/_checkpoints/{name}", trigger, "append")
 
 
 def _upsert_batches(path: str, partition_by: list[str]):
@@ -78,14 +101,7 @@ def start_minute_totals(raw: DataFrame, root: str, trigger: dict | None = None):
     Rejects are kept however late they arrive, so that query has no watermark
     and no state; readers of the quarantine leave out copies.
     """
-    records = stream_records(raw)
-    totals_q = run(
-        stream_totals(records),
-        lambda batch, batch_id: store.upsert_totals(batch, f"{root}/totals", batch_id),
-        f"{root}/_checkpoints/totals",
-        trigger,
-    )
-    return totals_q, start_quarantine(raw, root, trigger)
+    return run_totals(raw, root, "totals", trigger), start_quarantine(raw, root, trigger)
 
 
 def start_quarantine(raw: DataFrame, root: str, trigger: dict | None = None):

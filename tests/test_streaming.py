@@ -92,6 +92,18 @@ def test_reading_behind_the_watermark_is_left_out(spark, scratch):
     assert [(r["bucket"].minute, r["speed_sum"]) for r in rows] == [(10, 60)]
 
 
+def test_a_topic_in_one_micro_batch_leaves_only_open_minutes_behind(spark, scratch):
+    hour = [(0, i, f"2026-03-02 10:{i:02d}:00", msg("0005", 40)) for i in range(60)]
+    write_topic_files(f"{scratch}/topic", [hour, [hour[-1], (0, 60, "2026-03-02 10:59:30", msg("0005", 50))]])
+    for q in si.start_minute_totals(
+        read_topic_stream(spark, f"{scratch}/topic", options={"maxFilesPerTrigger": "1"}), f"{scratch}/out"
+    ):
+        q.awaitTermination()
+    seen = spark.read.parquet(f"{scratch}/out/seen").where("write_id = 0").collect()
+    assert sorted(r["msg_offset"] for r in seen) == [58, 59]
+    assert sorted(map(tuple, si.minute_totals_view(spark, f"{scratch}/out").collect())) == batch_totals(spark, f"{scratch}/topic")
+
+
 def test_late_rejects_reach_quarantine(spark, scratch):
     late = [
         [(0, 0, "2026-03-02 10:10:00", msg("0005", 40))],
