@@ -28,14 +28,14 @@ LATE_US = 60_000_000
 SEEN_SCHEMA = "topic_partition INT, msg_offset BIGINT, ts TIMESTAMP, write_id BIGINT"
 
 
-def stream_records(raw: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Distinct records of a raw stream with their reading or reject reason.
+def stream_rejects(raw: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Distinct rejected records of a raw stream with their reason.
 
-    Copies of a record share its time, so de-duplication state for a record
-    can be dropped once the watermark passes it.
+    Copies of a record share its reason and time.  So valid records, which are most, need
+    no de-duplication state, and that of a reject can be dropped once the watermark passes it.
     """
-    parsed = rd.parse_records(raw, keep_value="rejects")
-    return parsed.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(rd.RECORD_KEY)
+    parsed = rd.parse_records(raw, keep_value="none").withWatermark("ts", watermark)
+    return parsed.where(F.col("reason").isNotNull()).dropDuplicatesWithinWatermark(rd.RECORD_KEY)
 
 
 def add_totals(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
@@ -119,8 +119,7 @@ def minute_totals_view(spark: SparkSession, root: str) -> DataFrame:
 def stream_reject_counts(records: DataFrame, step: str = "5 minutes") -> DataFrame:
     """Rejected records per reason and epoch-aligned window of record time."""
     return (
-        records.where(F.col("reason").isNotNull())
-        .groupBy(F.window("ts", step).alias("w"), "reason")
+        records.groupBy(F.window("ts", step).alias("w"), "reason")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), "reason", "n")
     )
@@ -128,7 +127,7 @@ def stream_reject_counts(records: DataFrame, step: str = "5 minutes") -> DataFra
 
 def start_reject_counts(raw: DataFrame, root: str, trigger: dict | None = None):
     return run(
-        stream_reject_counts(stream_records(raw)),
+        stream_reject_counts(stream_rejects(raw)),
         _upsert_batches(f"{root}/reject_counts", []),
         f"{root}/_checkpoints/reject_counts",
         trigger,

@@ -117,6 +117,16 @@ def test_late_rejects_reach_quarantine(spark, scratch):
     assert sorted(r["msg_offset"] for r in store.read_quarantine(spark, f"{scratch}/out/quarantine").collect()) == [1, 2]
 
 
+def test_reject_counts_keep_state_for_rejects_only(spark, scratch):
+    rows = [(0, i, "2026-03-02 10:00:00", msg("0005", 40)) for i in range(50)]
+    broken = (0, 50, "2026-03-02 10:01:00", "broken")
+    write_topic_files(f"{scratch}/topic", [[*rows, broken, broken]])
+    q = si.start_reject_counts(read_topic_stream(spark, f"{scratch}/topic"), f"{scratch}/out")
+    q.awaitTermination()
+    assert [(r["reason"], r["n"]) for r in si.reject_counts_view(spark, f"{scratch}/out").collect()] == [("not_json", 1)]
+    assert max(state["numRowsUpdated"] for p in q.recentProgress for state in p["stateOperators"]) == 1
+
+
 def test_topic_of_one_file_or_many(spark, scratch):
     write_topic_files(f"{scratch}/many/speed_messages.parquet", BATCHES)
     write_topic_files(f"{scratch}/one", [[row for batch in BATCHES for row in batch]])
