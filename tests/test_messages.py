@@ -1,9 +1,10 @@
 """Validation of raw speed messages.  All messages here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from jamcast.functions.keyed import parse_keyed
-from jamcast.functions.messages import parse_message, reject_reason
+from jamcast.functions.messages import parse_message, plain_fields, read_message, reject_reason, speed_value
 from jamcast.operators import readings as rd
 from tests.helpers import topic_rows
 
@@ -147,3 +148,36 @@ def test_keyed_rows_are_read_to_their_last_character(spark):
     rows = spark.createDataFrame([*rows, ("20260302_a", "0930", "40_1\n")], "k string, f string, v string")
     found = [(r[0]["reason"], r[0]["monitor_id"]) for r in rows.select(parse_keyed("k", "f", "v")).collect()]
     assert found == [(None, "ab\n"), (None, "a\nb"), ("bad_field", None), ("bad_value", None)]
+
+
+def test_most_messages_are_read_without_a_json_parse_and_the_same(spark):
+    """Each text is invented for this test; ``plain`` says whether the two patterns alone read it."""
+    texts = [
+        ('{"monitor_id":"0005","speed":"045"}', True),
+        ('{"speed":45,"monitor_id":"a} {/"}', True),
+        ('{ "monitor_id" : "a",\n "speed" : "1" }', False),
+        ('{"monitor_id":"a","speed":0}', True),
+        ('{"monitor_id":"a","speed":045}', False),
+        ('{"monitor_id":"a","speed":"45}', False),
+        ('{"monitor_id":"a","speed":45"}', False),
+        ('{"monitor_id":"a","speed":"1","speed":"2"}', False),
+        ('{"monitor_id":"a","monitor_id":"b","speed":"1"}', False),
+        ('{"monitor_id":"a\\u0041","speed":"1"}', False),
+        ('{"monitor_id":"a\tb","speed":"1"}', False),
+        ('{"monitor_id":"","speed":"1"}', False),
+        ('{"monitor_id":"a","speed":"1"} {}', False),
+        ('{"monitor_id":"a","speed":"1"', False),
+        ("", False),
+        (None, False),
+    ]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "i int, value string, plain boolean")
+    monitor_id, speed = plain_fields("value")
+    msg = parse_message("value")
+    read = rows.select(
+        "plain",
+        F.coalesce((monitor_id != "") & (speed != ""), F.lit(False)).alias("matches"),
+        read_message("value", monitor_id, speed).alias("read"),
+        F.struct(msg["monitor_id"], speed_value(msg["speed_text"]), reject_reason(msg)).alias("parsed"),
+    ).collect()
+    assert [r.matches for r in read] == [r.plain for r in read]
+    assert [tuple(r.read) for r in read] == [tuple(r.parsed) for r in read]
