@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamcast.functions.messages import is_plain
 from jamcast.functions.time import MINUTE_US, floor_minute
 from jamcast.operators import readings as rd
 from jamcast.operators import totals as tt
@@ -73,7 +74,8 @@ def run_totals(raw: DataFrame, root: str, name: str, trigger: dict | None, sink:
         if sink:
             sink(changed, batch_id)
 
-    return run(raw, add, f"{root}/_checkpoints/{name}", trigger, "append")
+    # A micro-batch is read several times, each time with all its columns.
+    return run(raw.select(*rd.RECORD_KEY, "ts", "value"), add, f"{root}/_checkpoints/{name}", trigger, "append")
 
 
 def _upsert_batches(path: str, partition_by: list[str]):
@@ -105,8 +107,11 @@ def start_minute_totals(raw: DataFrame, root: str, trigger: dict | None = None):
 
 
 def start_quarantine(raw: DataFrame, root: str, trigger: dict | None = None):
-    """Keep every rejected record of the stream in ``<root>/quarantine``."""
-    rejects = rd.rejected_records(rd.parse_records(raw, keep_value="rejects"))
+    """Keep every rejected record of the stream in ``<root>/quarantine``.
+
+    Plain messages are never rejected, so only the few others are parsed here.
+    """
+    rejects = rd.rejected_records(rd.parse_records(raw.where(~is_plain("value")), keep_value="rejects"))
     return run(
         rejects, _upsert_batches(f"{root}/quarantine", ["reason"]), f"{root}/_checkpoints/quarantine", trigger, "append"
     )

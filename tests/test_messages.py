@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jamcast.functions.keyed import parse_keyed
-from jamcast.functions.messages import parse_message, plain_fields, read_message, reject_reason, speed_value
+from jamcast.functions.messages import is_plain, parse_message, plain_fields, read_message, reject_reason, speed_value
 from jamcast.operators import readings as rd
 from tests.helpers import topic_rows
 
@@ -181,3 +181,13 @@ def test_most_messages_are_read_without_a_json_parse_and_the_same(spark):
     ).collect()
     assert [r.matches for r in read] == [r.plain for r in read]
     assert [tuple(r.read) for r in read] == [tuple(r.parsed) for r in read]
+
+
+def test_plain_messages_are_valid_readings_whatever_their_id_holds(spark):
+    """The texts are made up for this test."""
+    texts = ['{"monitor_id":"a,b}","speed":7}', '{"speed":"007","monitor_id":"speed:9,"}', '{"monitor_id":"a"}', "broken", None]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, value string")
+    read = rows.select(is_plain("value").alias("plain"), read_message("value", *plain_fields("value")).alias("m")).collect()
+    assert [r.plain for r in read] == [True, True, False, False, False]
+    assert [tuple(r.m) for r in read[:2]] == [("a,b}", 7, None), ("speed:9,", 7, None)]
+    assert all(r.m.reason for r in read[2:])
