@@ -5,6 +5,8 @@ All rows here, the invalid messages included, are made up for the tests.
 
 import datetime as dt
 
+import numpy as np
+
 from jamcast.operators import congestion as cg
 from jamcast.operators import graph as gr
 from jamcast.operators import quality as ql
@@ -105,3 +107,15 @@ def test_quantiles_within_rank_error(spark):
         below = sum(s < v for s in speeds)
         at_or_below = sum(s <= v for s in speeds)
         assert below <= (q + 0.01) * 500 and at_or_below >= (q - 0.01) * 500
+
+
+def test_correlation_across_packed_rows_with_gaps(spark):
+    first, random = t("2026-03-02 06:00"), np.random.default_rng(1)
+    speeds = {m: {i: int(random.integers(10, 90)) for i in range(200) if random.random() < 0.7} for m in ("a", "b")}
+    rows = [(m, f"{first + dt.timedelta(minutes=i):%Y-%m-%d %H:%M}", s, 1) for m in speeds for i, s in speeds[m].items()]
+    totals = totals_rows(spark, rows)
+    assert gr.packed_means(totals).groupBy("monitor_id").count().agg({"count": "max"}).first()[0] == 2  # 06:00 to 09:19
+    found = gr.neighbor_lag_correlation(totals, relations_rows(spark, {"a": ["b"]})).first()
+    pairs = [(s, speeds["b"][i - 1]) for i, s in speeds["a"].items() if i - 1 in speeds["b"]]
+    assert found.pairs == len(pairs)
+    assert abs(found.correlation - np.corrcoef(np.array(pairs).T)[0, 1]) < 1e-9
