@@ -82,3 +82,11 @@ def test_rollups_follow_writes_in_any_order(spark, scratch):
 def test_trend_compares_this_week_with_before(spark, folder):
     found = [tuple(r) for r in reports.monitor_speed_trend(spark, folder).collect()]
     assert found == [("5", 10, 45.0, 45.0, 1.0, False)]
+
+
+def test_stored_totals_take_few_files_a_day(spark, scratch):
+    rows = totals_rows(spark, [(f"{i:04d}", "2026-03-02 10:00", 50, 1) for i in range(200)]).repartition(40, "monitor_id")
+    store.write_table(store.by_day(rows), f"{scratch}/totals", ["day"])
+    stored = spark.read.parquet(f"{scratch}/totals")
+    assert stored.count() == 200
+    assert len(stored.inputFiles()) <= 16
