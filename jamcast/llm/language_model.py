@@ -15,7 +15,12 @@ frequent word or triple costs one entry a slice.  A triple's bucket follows from
 its middle word, the last of the context: a restaurant, its parent and all its
 customers share a bucket and are seated there for all samples at once.  Very
 frequent middle words are split further by the word before; each part then has a
-parent restaurant of its own.  So has each bucket for the restaurant without context.
+parent restaurant of its own.
+
+A bucket sees only some of the contexts of a word, so it does not say how likely the
+word is without context.  It answers with the probability that its contexts give and
+the share they leave to the distribution without context, and that distribution comes
+from the word counts of the whole training text.
 """
 
 from __future__ import annotations
@@ -38,11 +43,12 @@ BURN_IN, SAMPLES = 2, 3
 SLICE, BUCKET = 24 << 20, 1_500_000
 #: Words are split over buckets only above this share, so there are never more of them than its inverse.
 SPLIT_SHARE = 2.0**-20
-#: Probabilities travel as steps of their logarithm to base 2, which must fit 16 bits.
-STEPS = 1024
+#: Probabilities travel as steps of their logarithm to base 2, which must fit 16 bits.  The
+#: first number is for those that the contexts give, the second for the share they leave.
+STEPS = 1024, 64
 END = np.uint64(xxh3_64_intdigest(b""))
-#: Word triples name their words by so many bits of the hash; counts of words use all 64.
-SHORT = np.uint64((1 << 40) - 1)
+#: Word triples name their words by the hash without so many low bits; counts of words use all 64.
+DROPPED = np.uint64(24)
 
 
 def tokens_of(data: bytes) -> list[bytes]:
@@ -71,7 +77,10 @@ def tables(customers: np.ndarray, new_table: np.ndarray, discount: float, random
 
 def discount_of(customers: np.ndarray) -> float:
     """Discount that fits the dishes with one and two customers; near DISCOUNT if there are few."""
-    once, twice = (np.count_nonzero(customers == i) for i in (1, 2))
+    return discount_from(*(np.count_nonzero(customers == i) for i in (1, 2)))
+
+
+def discount_from(once: int, twice: int) -> float:
     return (once + 4 * DISCOUNT) / (once + 2 * twice + 4)
 
 
@@ -94,12 +103,20 @@ def numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return dense(rows)
 
 
-def predict(grams: np.ndarray, n: np.ndarray, known: int, random: np.random.Generator) -> np.ndarray:
+def without_context(n: np.ndarray, total: int, known: int, discount: float) -> np.ndarray:
+    """Probabilities of words that occur ``n`` times among ``total`` tokens of ``known`` words."""
+    back = (STRENGTH + discount * known) / (max(known, 1) + 1)
+    return (np.maximum(n - discount, 0) + back) / (STRENGTH + total)
+
+
+def predict(grams: np.ndarray, n: np.ndarray, known: int, random: np.random.Generator, apart: bool = False) -> np.ndarray:
     """Seats the customers of some restaurants and averages their predictions.
 
     ``grams`` has three rows: the second last and the last word before a word, and
     the word.  ``n`` counts them in training; 0 asks for the probability only, and
     repeated grams add up.  ``known`` is the number of words with customers anywhere.
+    With ``apart`` there are two rows: the probability from the contexts alone, and the
+    share that they leave to the distribution without context.
     """
     # From the longest context to none: each dish's restaurant, and where the rows before stand in these.
     up, context = [], []
@@ -116,7 +133,7 @@ def predict(grams: np.ndarray, n: np.ndarray, known: int, random: np.random.Gene
         customers.append(np.bincount(rows, opened[-1]))
         opened.append(np.minimum(customers[-1], 1))
     discounts = [discount_of(c) for c in customers]
-    total = np.zeros(len(customers[0]))
+    total = np.zeros((2, len(customers[0])) if apart else len(customers[0]))
     for sweep in range(BURN_IN + SAMPLES):
         p = 1 / (max(known, 1) + 1)  # known words, of which the end is always one, and an unknown one
         for k in reversed(range(len(up))):
@@ -124,13 +141,18 @@ def predict(grams: np.ndarray, n: np.ndarray, known: int, random: np.random.Gene
                 customers[k] = np.bincount(up[k], opened[k - 1])
             at, d = context[k], discounts[k]
             opened[k] = tables(customers[k], (STRENGTH + d * np.bincount(at, opened[k]))[at] * p, d, random)
-            back = (STRENGTH + d * np.bincount(at, opened[k]))[at] * p
-            p = (customers[k] - d * opened[k] + back) / (STRENGTH + np.bincount(at, customers[k]))[at]
+            everyone = (STRENGTH + np.bincount(at, customers[k]))[at]
+            own, left = (customers[k] - d * opened[k]) / everyone, (STRENGTH + d * np.bincount(at, opened[k]))[at] / everyone
+            p = own + left * p
+            if k < len(up) - 1:
+                parts = np.stack([own + left * parts[0], left * parts[1]])
+            else:
+                parts = np.stack([np.zeros(len(p)), np.ones(len(p))])
             if k:
-                p = p[up[k]]
+                p, parts = p[up[k]], parts[:, up[k]]
         if sweep >= BURN_IN:
-            total += p
-    return total[up[0]] / SAMPLES
+            total += parts if apart else p
+    return total[..., up[0]] / SAMPLES
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -145,6 +167,15 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
+def pack_names(names: np.ndarray) -> bytes:
+    """Word hashes by their differences, which are small where words stand in order."""
+    return pack(np.diff(names, prepend=np.uint64(0)))
+
+
+def unpack_names(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
+
+
 def slices_of(rows: DataFrame) -> DataFrame:
     """Texts as word numbers: a row for each slice of ``key``, ``held_out`` and ``text``."""
 
@@ -167,14 +198,15 @@ def slices_of(rows: DataFrame) -> DataFrame:
         keys, held_out, sizes, tokens = zip(*parts, strict=True)
         sizes = np.concatenate(sizes)
         words, codes, n = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-        order = np.argsort(-n, kind="stable")  # frequent words get small numbers, which pack well
+        # Frequent words get small numbers, which pack well; those about as frequent stay in order of their hash.
+        order = np.argsort(-np.log2(n).astype(int), kind="stable")
         rank = np.empty(len(order), np.uint32)
         rank[order] = np.arange(len(order))
         held_out = pa.concat_arrays(held_out)
         learned = int(sizes[~held_out.fill_null(False).to_numpy(zero_copy_only=False)].sum())
         whole = [0, len(sizes)]
         columns = [pa.ListArray.from_arrays(whole, x) for x in (pa.concat_arrays(keys), held_out, pa.array(sizes, pa.int32()))]
-        columns += [pa.array([x], pa.binary()) for x in (pack(rank[codes]), pack(words[order]))]
+        columns += [pa.array([x], pa.binary()) for x in (pack(rank[codes]), pack_names(words[order]))]
         return pa.RecordBatch.from_arrays([*columns, pa.array([learned])], ["keys", "held_out", "sizes", "codes", "words", "learned"])
 
     schema = f"keys array<{rows.schema['key'].dataType.simpleString()}>, held_out array<boolean>, sizes array<int>"
@@ -186,7 +218,7 @@ class _Slice:
 
     def __init__(self, row: dict, buckets: int):
         self.buckets = buckets
-        self.codes, self.words = unpack(row["codes"], np.uint32), unpack(row["words"], np.uint64)
+        self.codes, self.words = unpack(row["codes"], np.uint32), unpack_names(row["words"])
         self.sizes, self.held_out = np.array(row["sizes"]), np.array([bool(x) for x in row["held_out"]])
 
     def learned(self) -> np.ndarray:
@@ -239,36 +271,37 @@ _BLOCKS = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), ("block", pa
 def count_words(slices: DataFrame, buckets: int, often: float) -> DataFrame:
     """Answers how often the words of each slice occur in training.
 
-    The first answer of a bucket also has the number of ``known`` words and those
-    that occur more than ``often`` times, as ``frequent``.
+    The first answer of a bucket also has the number of ``known`` words, of those that
+    occur ``once`` and ``twice``, and those that occur more than ``often`` times, as ``frequent``.
     """
 
     def questions(part: _Slice) -> Iterator[tuple[int, list[bytes]]]:
         n = np.bincount(part.codes, part.learned(), len(part.words)).astype(np.uint32)
         for bucket, words in part.words_asked():
-            yield bucket, [pack(part.words[words]), pack(n[words])]
+            yield bucket, [pack_names(part.words[words]), pack(n[words])]
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = [row for batch in batches for row in batch.to_pylist()]
         if not asked:
             return
-        words = [unpack(row["block"][0], np.uint64) for row in asked]
+        words = [unpack_names(row["block"][0]) for row in asked]
         names, number = np.unique(np.concatenate(words), return_inverse=True)
         n = np.bincount(number, np.concatenate([unpack(row["block"][1], np.uint32) for row in asked])).astype(np.uint64)
-        known, frequent = int(np.count_nonzero(n)), [{"word": int(names[i].view(np.int64)), "n": int(n[i])} for i in np.flatnonzero(n > often)]
+        known, once, twice = (int(np.count_nonzero(x)) for x in (n, n == 1, n == 2))
+        frequent = [{"word": int(names[i].view(np.int64)), "n": int(n[i])} for i in np.flatnonzero(n > often)]
         for row, seen in zip(asked, np.split(n[number], np.cumsum([len(x) for x in words])[:-1]), strict=True):
-            result = {"slice": row["slice"], "bucket": row["bucket"], "block": [pack(seen)], "known": known, "frequent": frequent}
-            yield pa.RecordBatch.from_pylist([result], schema)
-            known, frequent = 0, []
+            result = {"slice": row["slice"], "bucket": row["bucket"], "block": [pack(seen)], "known": known, "once": once, "twice": twice}
+            yield pa.RecordBatch.from_pylist([result | {"frequent": frequent}], schema)
+            known, once, twice, frequent = 0, 0, 0, []
 
-    schema = _BLOCKS.append(pa.field("known", pa.int64()))
+    schema = pa.schema([*_BLOCKS, *[pa.field(name, pa.int64()) for name in ("known", "once", "twice")]])
     schema = schema.append(pa.field("frequent", pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))))
-    columns = "slice long, bucket int, block array<binary>, known long, frequent array<struct<word: long, n: long>>"
+    columns = "slice long, bucket int, block array<binary>, known long, once long, twice long, frequent array<struct<word: long, n: long>>"
     return ask(slices, buckets, questions).mapInArrow(answer, columns)
 
 
 def seat_grams(slices: DataFrame, buckets: int, parts: dict[str, np.ndarray], known: int) -> DataFrame:
-    """Answers the questions for word triples with their probabilities."""
+    """Answers the questions for word triples with the two parts of their probabilities."""
 
     def questions(part: _Slice) -> Iterator[tuple[int, list[bytes]]]:
         grams, number, dealt = part.grams(parts)
@@ -276,20 +309,21 @@ def seat_grams(slices: DataFrame, buckets: int, parts: dict[str, np.ndarray], kn
         for bucket, places in dealt:
             words, codes = np.unique(grams[:, places], return_inverse=True)
             codes = codes.reshape(3, -1).astype(np.uint32)
-            yield bucket, [pack(part.words[words] & SHORT), *map(pack, codes), pack(n[places])]
+            yield bucket, [pack_names(part.words[words] >> DROPPED), *map(pack, codes), pack(n[places])]
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: (row["bucket"], row["slice"]))
         if not asked:
             return
-        words = [unpack(row["block"][0], np.uint64) for row in asked]
+        words = [unpack_names(row["block"][0]) for row in asked]
         code = np.split(np.unique(np.concatenate(words), return_inverse=True)[1], np.cumsum([len(x) for x in words])[:-1])
         grams = [np.stack([c[unpack(x, np.uint32)] for x in row["block"][1:4]]) for c, row in zip(code, asked, strict=True)]
         n = np.concatenate([unpack(row["block"][4], np.uint32) for row in asked])
-        p = predict(np.concatenate(grams, axis=1), n, known, np.random.default_rng(asked[0]["bucket"]))
-        steps = np.minimum(-STEPS * np.log2(p), 65535).round().astype(np.uint16)
-        for row, found in zip(asked, np.split(steps, np.cumsum([g.shape[1] for g in grams])[:-1]), strict=True):
-            row["block"] = [pack(found)]
+        p = predict(np.concatenate(grams, axis=1), n, known, np.random.default_rng(asked[0]["bucket"]), apart=True)
+        steps = np.log2(np.maximum(p, 2.0**-64)) * -np.array(STEPS)[:, None]
+        steps = np.minimum(steps, 65535).round().astype(np.uint16)
+        for row, found in zip(asked, np.split(steps, np.cumsum([g.shape[1] for g in grams])[:-1], axis=1), strict=True):
+            row["block"] = [pack(x) for x in found]
             yield pa.RecordBatch.from_pylist([row], _BLOCKS)
 
     return ask(slices, buckets, questions).mapInArrow(answer, "slice long, bucket int, block array<binary>")
@@ -309,7 +343,8 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
     tokens, train_tokens = (x or 0 for x in slices.agg(F.sum(size), F.sum("learned")).first())
     buckets = 1 + tokens // BUCKET
     counts = count_words(slices, buckets, max(tokens * SPLIT_SHARE, BUCKET / 4)).checkpoint()
-    known = counts.agg(F.sum("known")).first()[0] or 0
+    known, once, twice = (x or 0 for x in counts.agg(*map(F.sum, ("known", "once", "twice"))).first())
+    discount = discount_from(once, twice)
     frequent = counts.select(F.inline("frequent")).collect()  # at most 1 / SPLIT_SHARE words
     parts = {
         "word": np.array([r.word for r in frequent], np.int64).view(np.uint64),
@@ -326,9 +361,11 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
         for bucket, words in part.words_asked():
             seen[words] = unpack(blocks[False, bucket][0], np.uint64)
         grams, number, dealt = part.grams(parts)
+        alone = without_context(seen, train_tokens, known, discount)
         score = np.empty(grams.shape[1])
         for bucket, places in dealt:
-            score[places] = unpack(blocks[True, bucket][0], np.uint16) * (-np.log10(2) / STEPS)
+            own, left = (np.exp2(unpack(x, np.uint16) / -steps) for x, steps in zip(blocks[True, bucket], STEPS, strict=True))
+            score[places] = np.log10(own + left * alone[grams[2, places]])
         starts = np.cumsum(part.sizes) - part.sizes
         tokens = [(seen > 0).astype(np.int64)[part.codes], np.log10(seen + 0.1)[part.codes] - base, score[number]]
         sums = [np.add.reduceat(x, starts) for x in tokens]

@@ -135,6 +135,16 @@ def test_language_model_knows_words_by_their_context(spark):
     assert score[0] > score[1] + 1 and score[2] > score[3] + 1
 
 
+def test_words_without_known_context_follow_the_whole_text(spark, monkeypatch):
+    # Invented words; after two unknown ones only the counts of the whole text tell how likely a word is.
+    monkeypatch.setattr(language_model, "BUCKET", 300)
+    texts = [prose(i, 60) for i in range(60)] + ["often " + prose(i, 3) for i in range(90)] + ["seldom " + prose(i, 3) for i in range(9)]
+    asked = ["qq1 qq2 often", "qq1 qq2 seldom"]
+    docs = spark.createDataFrame([*enumerate(texts + asked)], "doc_id long, text string")
+    found = language_model.score_texts(docs, F.col("doc_id") >= len(texts)).where("held_out").orderBy("doc_id").collect()
+    assert 0.9 < found[0].score - found[1].score < 1.1  # ten times as often
+
+
 def test_language_model_takes_odd_rows(odd_documents, no_documents):
     assert language_model.score_texts(no_documents, F.lit(False)).count() == 0
     for held_out in (F.col("doc_id") % 3 == 0, F.lit(True)):
