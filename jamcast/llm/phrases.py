@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from jamcast.llm.texts import in_slices
 
 LONGEST = 5
+#: Different windows that a task keeps before it hands them to Spark.
+HELD = 1 << 20
 #: Pieces end at these characters; words within a piece end at spaces and tabs.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes(10 if c in PIECE_ENDS else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -128,29 +130,47 @@ def frequent_cells(texts: DataFrame, min_count: int, bits: int, short: bytes | N
 
 
 def longest_windows(texts: DataFrame, short: bytes, longer: bytes, bits: int) -> DataFrame:
-    """``lang``, the window columns and ``n``, counted within each slice of a task's texts."""
+    """``lang``, the window columns and ``n``.
+
+    Equal windows of a task's texts are added up before Spark gets them, as long as
+    there are no more than ``HELD`` different ones.
+    """
     shared = texts.sparkSession.sparkContext.broadcast((short, longer))
+    key = ["lang", *_WINDOW]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = [_marks(cells) for cells in shared.value]
+        langs, names, found = {}, {b"": 0}, []
         for words in _slices(batches):
-            length = words.lengths(bits, *marked)
-            for size in range(LONGEST + 1):
-                yield from counted(words, np.flatnonzero(words.is_word & (length == size)), size)
-
-    def counted(words: _Words, starts: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
-        """The distinct windows of ``size`` words that begin at ``starts``."""
-        if not len(starts):
-            return
-        group = words.lang[starts]
-        for k in range(size):
-            group = np.unique(group, return_inverse=True)[1] * len(words.words) + words.codes[starts + k]
-        _, first, n = np.unique(group, return_index=True, return_counts=True)
-        first = starts[first]
-        langs = pa.array(words.langs.tolist(), pa.string()).take(pa.array(words.lang[first]))
-        window = [words.words.take(pa.array(words.codes[first + k])).cast(pa.string()) for k in range(size)]
-        window += [pa.array([""] * len(n), pa.string())] * (LONGEST - size)
-        yield pa.RecordBatch.from_arrays([langs, *window, pa.array(n, pa.int64())], ["lang", *_WINDOW, "n"])
+            found.append(added_up([windows(words, words.lengths(bits, *marked), langs, names)]))
+            if sum(map(len, found)) > HELD:
+                found = [added_up(found)]
+                if len(found[0]) > HELD // 2:
+                    yield from spelled(found[0], langs, names)
+                    langs, names, found = {}, {b"": 0}, []
+        if found:
+            yield from spelled(added_up(found), langs, names)
+
+    def windows(words: _Words, length: np.ndarray, langs: dict[str, int], names: dict[bytes, int]) -> pa.Table:
+        """The window at each word as numbers, which ``langs`` and ``names`` give."""
+        starts = np.flatnonzero(words.is_word)
+        used = np.unique(words.codes[length > 0])
+        number = np.zeros(len(words.words), np.int32)
+        number[used] = [names.setdefault(w, len(names)) for w in words.words.take(pa.array(used)).to_pylist()]
+        lang = np.array([langs.setdefault(x, len(langs)) for x in words.langs], np.int32)[words.lang[starts]]
+        numbers = np.append(number[words.codes], np.zeros(LONGEST, np.int32))
+        window = [np.where(length[starts] > k, numbers[starts + k], 0) for k in range(LONGEST)]
+        return pa.table([lang, *window, np.ones(len(starts), np.int64)], [*key, "n"])
+
+    def added_up(tables: list[pa.Table]) -> pa.Table:
+        total = pa.concat_tables(tables).group_by(key, use_threads=False).aggregate([("n", "sum")])
+        return total.select([*key, "n_sum"]).rename_columns([*key, "n"])
+
+    def spelled(table: pa.Table, langs: dict[str, int], names: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+        texts = [pa.array(list(langs), pa.string()), *[pa.array(list(names), pa.binary()).cast(pa.string())] * LONGEST]
+        for part in table.to_batches(max_chunksize=1 << 16):
+            columns = [text.take(part.column(name)) for text, name in zip(texts, key, strict=True)]
+            yield pa.RecordBatch.from_arrays([*columns, part.column("n")], [*key, "n"])
 
     return texts.mapInArrow(run, f"lang string, {', '.join(f'{w} string' for w in _WINDOW)}, n long")
 

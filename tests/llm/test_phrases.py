@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from jamcast.llm import phrases
 from jamcast.llm.phrases import collocations
 from tests.llm.conftest import odd_rows, prose
 
@@ -51,6 +52,21 @@ def test_phrases_match_plain_counts(spark, bits):
     assert sorted(map(tuple, found)) == want
 
 
+@pytest.mark.parametrize("held", [1 << 20, 50])
+def test_equal_windows_of_a_task_are_one_row(spark, monkeypatch, held):
+    monkeypatch.setattr(phrases, "HELD", held)
+    frame = spark.createDataFrame([(prose(i % 4, 300), "en") for i in range(40)], "text string, lang string").coalesce(1)
+    every = bytes([255]) * (1 << 10 >> 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        rows = phrases.longest_windows(frame, every, every, 10).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sum(r.n for r in rows) == 40 * 300
+    if held > 50:
+        assert len({r[:-1] for r in rows}) == len(rows) <= 4 * 300
+
+
 def test_no_words_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string"), bits=10).count() == 0
     assert collocations(spark.createDataFrame([(None, None), (" .", "en")], "text string, lang string"), 1, bits=10).count() == 0
